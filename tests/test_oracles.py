@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import entities
+from feedkeep.plans import activity, entities, history
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -17,12 +17,36 @@ CASES = [
     ("extract_payloads", entities.extract_payloads, entities.EXTRACT_PAYLOADS_SQL),
     ("latest_event_per_actor", entities.latest_event_per_actor, entities.LATEST_EVENT_PER_ACTOR_SQL),
     ("dedupe_events", entities.dedupe_events, entities.DEDUPE_EVENTS_SQL),
+    ("daily_event_counts", activity.daily_event_counts, activity.DAILY_EVENT_COUNTS_SQL),
+    ("daily_active_actors", activity.daily_active_actors, activity.DAILY_ACTIVE_ACTORS_SQL),
+    ("repo_activity_ranking", activity.repo_activity_ranking, activity.REPO_ACTIVITY_RANKING_SQL),
+    ("bot_activity_share", activity.bot_activity_share, activity.BOT_ACTIVITY_SHARE_SQL),
+    ("user_activity_summary", activity.user_activity_summary, activity.USER_ACTIVITY_SUMMARY_SQL),
+    ("top_commenters_per_repo", activity.top_commenters_per_repo, activity.TOP_COMMENTERS_PER_REPO_SQL),
+    ("issue_time_to_close", activity.issue_time_to_close, activity.ISSUE_TIME_TO_CLOSE_SQL),
+    ("repo_issue_summary", activity.repo_issue_summary, activity.REPO_ISSUE_SUMMARY_SQL),
+    ("issues_as_of", activity.issues_as_of, activity.ISSUES_AS_OF_SQL),
+    ("comment_count_drift", activity.comment_count_drift, activity.COMMENT_COUNT_DRIFT_SQL),
+    ("edited_comments", activity.edited_comments, activity.EDITED_COMMENTS_SQL),
+    ("issue_number_conflicts", activity.issue_number_conflicts, activity.ISSUE_NUMBER_CONFLICTS_SQL),
+    ("issue_labels", activity.issue_labels, activity.ISSUE_LABELS_SQL),
+    ("label_usage", activity.label_usage, activity.LABEL_USAGE_SQL),
+    ("login_case_conflicts", activity.login_case_conflicts, activity.LOGIN_CASE_CONFLICTS_SQL),
+    ("late_arrivals", activity.late_arrivals, activity.LATE_ARRIVALS_SQL),
+    ("duplicate_event_report", activity.duplicate_event_report, activity.DUPLICATE_EVENT_REPORT_SQL),
+    ("actor_sessions", history.actor_sessions, history.ACTOR_SESSIONS_SQL),
+    ("user_login_history", history.user_login_history, history.USER_LOGIN_HISTORY_SQL),
+    ("repo_name_history", history.repo_name_history, history.REPO_NAME_HISTORY_SQL),
+    ("issue_state_changes", history.issue_state_changes, history.ISSUE_STATE_CHANGES_SQL),
 ]
 
+# Jobs whose result may be empty on a given table set.
+MAY_BE_EMPTY = {"issue_number_conflicts"}
+
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     n = assert_same_rows(job(spark, data_dir), sql, data_dir)
-    assert n > 0, name
+    assert n > 0 or name in MAY_BE_EMPTY, name
