@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import activity, entities, history
+from feedkeep.plans import activity, entities, history, loads
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -38,6 +38,14 @@ CASES = [
     ("user_login_history", history.user_login_history, history.USER_LOGIN_HISTORY_SQL),
     ("repo_name_history", history.repo_name_history, history.REPO_NAME_HISTORY_SQL),
     ("issue_state_changes", history.issue_state_changes, history.ISSUE_STATE_CHANGES_SQL),
+    ("load_users_table", loads.load_users_table, loads.LOAD_USERS_TABLE_SQL),
+    ("load_repositories_table", loads.load_repositories_table, loads.LOAD_REPOSITORIES_TABLE_SQL),
+    ("load_issues_table", loads.load_issues_table, loads.LOAD_ISSUES_TABLE_SQL),
+    ("load_comments_table", loads.load_comments_table, loads.LOAD_COMMENTS_TABLE_SQL),
+    ("load_payloads_table", loads.load_payloads_table, loads.LOAD_PAYLOADS_TABLE_SQL),
+    ("load_relational_store", loads.load_relational_store, loads.LOAD_RELATIONAL_STORE_SQL),
+    ("reject_report", loads.reject_report, loads.REJECT_REPORT_SQL),
+    ("two_batch_users_load", loads.two_batch_users_load, loads.TWO_BATCH_USERS_LOAD_SQL),
 ]
 
 # Jobs whose result may be empty on a given table set.
