@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import activity, entities, history, loads
+from feedkeep.plans import activity, entities, history, loads, quality
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -46,6 +46,12 @@ CASES = [
     ("load_relational_store", loads.load_relational_store, loads.LOAD_RELATIONAL_STORE_SQL),
     ("reject_report", loads.reject_report, loads.REJECT_REPORT_SQL),
     ("two_batch_users_load", loads.two_batch_users_load, loads.TWO_BATCH_USERS_LOAD_SQL),
+    ("check_not_null", quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    ("check_length", quality.check_length, quality.CHECK_LENGTH_SQL),
+    ("check_foreign_keys", quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    ("orphan_report", quality.orphan_report, quality.ORPHAN_REPORT_SQL),
+    ("store_reconciliation", quality.store_reconciliation, quality.STORE_RECONCILIATION_SQL),
+    ("document_contract_gap", quality.document_contract_gap, quality.DOCUMENT_CONTRACT_GAP_SQL),
 ]
 
 # Jobs whose result may be empty on a given table set.
