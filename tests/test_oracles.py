@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import activity, entities, history, loads, quality
+from feedkeep.plans import activity, documents, entities, history, loads, quality
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -52,10 +52,17 @@ CASES = [
     ("orphan_report", quality.orphan_report, quality.ORPHAN_REPORT_SQL),
     ("store_reconciliation", quality.store_reconciliation, quality.STORE_RECONCILIATION_SQL),
     ("document_contract_gap", quality.document_contract_gap, quality.DOCUMENT_CONTRACT_GAP_SQL),
+    ("check_required_fields", documents.check_required_fields, documents.CHECK_REQUIRED_FIELDS_SQL),
+    ("check_field_types", documents.check_field_types, documents.CHECK_FIELD_TYPES_SQL),
+    ("check_unique_key", documents.check_unique_key, documents.CHECK_UNIQUE_KEY_SQL),
+    ("load_user_documents", documents.load_user_documents, documents.LOAD_USER_DOCUMENTS_SQL),
+    ("document_lookup", documents.document_lookup, documents.DOCUMENT_LOOKUP_SQL),
+    ("export_user_documents", documents.export_user_documents, documents.EXPORT_USER_DOCUMENTS_SQL),
+    ("missing_records", documents.missing_records, documents.MISSING_RECORDS_SQL),
 ]
 
 # Jobs whose result may be empty on a given table set.
-MAY_BE_EMPTY = {"issue_number_conflicts"}
+MAY_BE_EMPTY = {"issue_number_conflicts", "document_lookup"}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
