@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import activity, documents, entities, history, loads, quality
+from feedkeep.plans import activity, documents, entities, history, keyvalue, loads, quality
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -59,6 +59,11 @@ CASES = [
     ("document_lookup", documents.document_lookup, documents.DOCUMENT_LOOKUP_SQL),
     ("export_user_documents", documents.export_user_documents, documents.EXPORT_USER_DOCUMENTS_SQL),
     ("missing_records", documents.missing_records, documents.MISSING_RECORDS_SQL),
+    ("kv_put", keyvalue.kv_put, keyvalue.KV_PUT_SQL),
+    ("kv_get", keyvalue.kv_get, keyvalue.KV_GET_SQL),
+    ("kv_changes", keyvalue.kv_changes, keyvalue.KV_CHANGES_SQL),
+    ("kv_export_users", keyvalue.kv_export_users, keyvalue.KV_EXPORT_USERS_SQL),
+    ("multi_store_sync", keyvalue.multi_store_sync, keyvalue.MULTI_STORE_SYNC_SQL),
 ]
 
 # Jobs whose result may be empty on a given table set.
