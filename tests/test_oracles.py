@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import activity, documents, entities, history, keyvalue, loads, quality
+from feedkeep.plans import activity, documents, entities, history, keyvalue, loads, quality, stores
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -64,10 +64,14 @@ CASES = [
     ("kv_changes", keyvalue.kv_changes, keyvalue.KV_CHANGES_SQL),
     ("kv_export_users", keyvalue.kv_export_users, keyvalue.KV_EXPORT_USERS_SQL),
     ("multi_store_sync", keyvalue.multi_store_sync, keyvalue.MULTI_STORE_SYNC_SQL),
+    ("table_preview", stores.table_preview, stores.TABLE_PREVIEW_SQL),
+    ("row_lookup", stores.row_lookup, stores.ROW_LOOKUP_SQL),
+    ("relational_table_read", stores.relational_table_read, stores.RELATIONAL_TABLE_READ_SQL),
+    ("partitioned_event_export", stores.partitioned_event_export, stores.PARTITIONED_EVENT_EXPORT_SQL),
 ]
 
 # Jobs whose result may be empty on a given table set.
-MAY_BE_EMPTY = {"issue_number_conflicts", "document_lookup"}
+MAY_BE_EMPTY = {"issue_number_conflicts", "document_lookup", "row_lookup"}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
