@@ -69,7 +69,7 @@ def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
             .parquet(os.path.join(target, EVENTS))
         )
 
-        quarantined = classified.where(F.col("status") == raw_events.STATUS_MALFORMED).select(
+        quarantined = raw_events.rows_with_status(classified, raw_events.STATUS_MALFORMED).select(
             "file_name", "line_no", "raw", "reason"
         )
         (
