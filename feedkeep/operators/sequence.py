@@ -68,39 +68,6 @@ def with_previous(
     return out
 
 
-def fill_forward(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    tiebreak: list[str],
-    value: str,
-    out: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` at or before each row of the key, in time order."""
-    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
-        BUCKET, _bucket(ts, bucket_seconds)
-    )
-    order_struct = _order_struct(ts, tiebreak)
-    last_value = rows.where(F.col(value).isNotNull()).groupBy(key, BUCKET).agg(
-        F.max_by(F.col(value), order_struct).alias("__last_value")
-    )
-    # Carry from earlier buckets: the newest non-NULL value of any bucket before this one.
-    every_bucket = rows.select(key, BUCKET).distinct()
-    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = every_bucket.join(last_value, [key, BUCKET], "left").select(
-        key, BUCKET, F.last("__last_value", ignorenulls=True).over(before).alias("__carry")
-    )
-    w = (
-        Window.partitionBy(key, BUCKET)
-        .orderBy(*_order(ts, [F.col(c).asc() for c in tiebreak]))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = F.last(F.col(value), ignorenulls=True).over(w)
-    joined = rows.join(carry, [key, BUCKET], "inner")
-    return joined.withColumn(out, F.coalesce(within, F.col("__carry"))).drop(BUCKET, "__carry")
-
-
 def runs(
     df: DataFrame,
     key: str,
@@ -130,3 +97,56 @@ def runs(
         F.col(ts).alias("valid_from"),
         F.lead(ts).over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def sessionize(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: list[str],
+    gap_seconds: int,
+    out: str = "session_start",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``out``: the start of each row's session, sessions breaking at gaps over ``gap_seconds``.
+
+    One pass over the rows, partitioned by ``(key, bucket)``: gaps inside a
+    bucket come from ``lag``; a bucket's first row, and rows before the
+    bucket's first break, take their start from a one-row summary per bucket
+    (first and last time, last break) carried across the key's buckets in a
+    small per-key window.
+    """
+    gap = F.lit(gap_seconds * MICROS_PER_SECOND)
+    rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
+        BUCKET, _bucket(ts, bucket_seconds)
+    ).withColumn("__t", F.unix_micros(F.col(ts)))
+    w = Window.partitionBy(key, BUCKET).orderBy(F.col("__t").asc(), *[F.col(c).asc() for c in tiebreak])
+    rows = rows.withColumn("__prev_t", F.lag("__t").over(w))
+    rows = rows.withColumn(
+        "__inner_start", F.when(F.col("__prev_t").isNotNull() & (F.col("__t") - F.col("__prev_t") > gap), F.col("__t"))
+    )
+    per_key = Window.partitionBy(key).orderBy(BUCKET)
+    summary = (
+        rows.groupBy(key, BUCKET)
+        .agg(F.min("__t").alias("__first_t"), F.max("__t").alias("__last_t"), F.max("__inner_start").alias("__last_inner"))
+        .withColumn("__prev_last", F.lag("__last_t").over(per_key))
+        .withColumn(
+            "__first_starts",
+            F.col("__prev_last").isNull() | (F.col("__first_t") - F.col("__prev_last") > gap),
+        )
+        .withColumn("__bucket_last_start", F.coalesce("__last_inner", F.when(F.col("__first_starts"), F.col("__first_t"))))
+        .withColumn(
+            "__carry",
+            F.last("__bucket_last_start", ignorenulls=True).over(per_key.rowsBetween(Window.unboundedPreceding, -1)),
+        )
+        .select(key, BUCKET, "__first_starts", "__carry")
+    )
+    joined = rows.join(summary, [key, BUCKET], "inner")
+    start = F.coalesce(
+        F.col("__inner_start"), F.when(F.col("__prev_t").isNull() & F.col("__first_starts"), F.col("__t"))
+    )
+    running = F.last(start, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    session = F.timestamp_micros(F.coalesce(running, F.col("__carry")))
+    return joined.withColumn(out, session).drop(
+        BUCKET, "__t", "__prev_t", "__inner_start", "__first_starts", "__carry"
+    )

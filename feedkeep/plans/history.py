@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedkeep.functions import event_number
 from feedkeep.operators import extract as ex
-from feedkeep.operators.sequence import fill_forward, runs, with_previous
+from feedkeep.operators.sequence import runs, sessionize, with_previous
 from feedkeep.plans.entities import USER_CANDIDATES_SQL
 from feedkeep.sources.tables import read_feed
 
@@ -26,13 +26,7 @@ def actor_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSIO
     events = feed.select(
         F.col("actor.id").alias("actor_id"), "created_at", event_number("event_id").alias("event_num")
     ).distinct()
-    prev = with_previous(events, "actor_id", "created_at", ["event_num"], ["created_at"])
-    gap = F.unix_micros("created_at") - F.unix_micros("prev_created_at")
-    starts = prev.withColumn(
-        "start",
-        F.when(F.col("prev_created_at").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col("created_at")),
-    )
-    sessions = fill_forward(starts, "actor_id", "created_at", ["event_num"], "start", "session_start")
+    sessions = sessionize(events, "actor_id", "created_at", ["event_num"], gap_seconds)
     return sessions.groupBy("actor_id", "session_start").agg(
         F.max("created_at").alias("session_end"), F.count(F.lit(1)).alias("events")
     )

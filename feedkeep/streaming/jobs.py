@@ -50,13 +50,6 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _batch_writer(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
-
-    return write
-
-
 def _changes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     found = read_if_exists(spark, folder)
     if found is None:

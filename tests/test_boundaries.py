@@ -178,3 +178,42 @@ def test_insert_only_load_reruns_add_nothing(spark, scratch):
     assert rows == {1: "a", 2: ""}
     _, counts = run_relational_load(feed.limit(0), store, os.path.join(scratch, "boundary-rejects3"), upto="users")
     assert {r.table_name: r.candidates for r in counts.collect()}["users"] == 0
+
+
+def _sessions_by_hand(events, gap):
+    out = {}
+    for key in {k for k, _, _ in events}:
+        times = sorted((t, n) for k, t, n in events if k == key)
+        start, prev = None, None
+        for t, _ in times:
+            if prev is None or (t - prev).total_seconds() > gap:
+                start = t
+            out.setdefault((key, start), []).append(t)
+            prev = t
+    return {k: (max(v), len(v)) for k, v in out.items()}
+
+
+def test_sessions_across_buckets_and_hot_key(spark):
+    from feedkeep.operators.sequence import sessionize
+
+    base = dt.datetime(2026, 3, 1)
+    events = []
+    n = 0
+    # A hot key: one event every 7 minutes for a day (one long session across many buckets),
+    # then gaps of exactly 1,800 s (same session) and 1,801 s (new session), and equal times.
+    for i in range(200):
+        n += 1
+        events.append((1, base + dt.timedelta(minutes=7 * i), n))
+    last = events[-1][1]
+    for step in (1800, 1801, 0, 1800, 5000):
+        last = last + dt.timedelta(seconds=step)
+        n += 1
+        events.append((1, last, n))
+    for i in range(30):
+        n += 1
+        events.append((2 + i % 3, base + dt.timedelta(seconds=997 * i * i), n))
+    df = spark.createDataFrame(events, "k long, ts timestamp, n long")
+    got = sessionize(df, "k", "ts", ["n"], 1800, bucket_seconds=300).groupBy("k", "session_start").agg(
+        F.max("ts").alias("end"), F.count(F.lit(1)).alias("events")
+    )
+    assert {(r.k, r.session_start): (r.end, r.events) for r in got.collect()} == _sessions_by_hand(events, 1800)
