@@ -121,14 +121,19 @@ def two_batch_users_load(
 ) -> DataFrame:
     """Users loaded from two arrival batches, insert-only: a user keeps the snapshot of the batch that inserted it.
 
-    The high-water mark of ``received_at`` separates the batches: the second
-    batch takes only events that arrived at or after it.
+    After the first batch (arrivals before ``split_at``) the job records its
+    high-water mark, the latest ``received_at`` it loaded, beside the tables;
+    the second batch takes the events that arrived after the mark.
     """
     store, run_dir = open_store(spark, data_dir)
     feed = read_feed(spark, data_dir)
-    mark = F.to_timestamp(F.lit(split_at))
-    for i, batch in enumerate([feed.where(F.col("received_at") < mark), feed.where(F.col("received_at") >= mark)]):
-        run_relational_load(batch, store, os.path.join(run_dir, f"rejects-{i}"), upto="users")
+    first = feed.where(F.col("received_at") < F.to_timestamp(F.lit(split_at)))
+    run_relational_load(first, store, os.path.join(run_dir, "rejects-1"), upto="users")
+    mark_dir = os.path.join(run_dir, "high_water_mark")
+    first.agg(F.max("received_at").alias("received_at")).write.mode("overwrite").parquet(mark_dir)
+    mark = spark.read.parquet(mark_dir).first()["received_at"]
+    second = feed if mark is None else feed.where(F.col("received_at") > F.lit(mark))
+    run_relational_load(second, store, os.path.join(run_dir, "rejects-2"), upto="users")
     return store.read("users")
 
 
