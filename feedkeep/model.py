@@ -117,9 +117,6 @@ INT32_MAX = 2**31 - 1
 DOCUMENT_REQUIRED = ("user_id", "login")
 DOCUMENT_OPTIONAL = ("gravatar_id", "url", "avatar_url")
 DOCUMENT_FIELDS = DOCUMENT_REQUIRED + DOCUMENT_OPTIONAL
-DOCUMENT_SCHEMA = _schema(
-    ("user_id", I), ("login", S), ("gravatar_id", S), ("url", S), ("avatar_url", S)
-)
 
 KV_SCHEMA = _schema(("key", S), ("value", S))
 

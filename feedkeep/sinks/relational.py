@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeep.model import TableSpec
-from feedkeep.sinks.event_store import _exists
 
 
 def _quote(name: str) -> str:
@@ -113,11 +112,3 @@ class RelationalStore:
             .option("dbtable", table)
             .option("batchsize", str(self.write_batch_size))
         )
-
-
-def folder_store(spark: SparkSession, location: str, namespace: str) -> RelationalStore:
-    return RelationalStore(spark=spark, namespace=namespace, location=location)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)

@@ -7,7 +7,6 @@ import os
 import pandas as pd
 
 from feedkeep.plans import stores
-from feedkeep.sinks.relational import RelationalStore
 from feedkeep.model import LOAD_ORDER
 
 
