@@ -118,14 +118,20 @@ def export_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(USERS_COLLECTION, schema)
 
 
-def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users acting in the feed that the relational store or the document collection lacks."""
+def missing_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Users acting in the feed that the relational store or the document collection lacks.
+
+    With ``strict`` a missing user raises ``ValueError`` (one ``isEmpty`` job).
+    """
     expected = read_feed(spark, data_dir).select(F.col("actor.id").alias("user_id")).where("user_id IS NOT NULL").distinct()
     relational = read_table(spark, data_dir, STORED_USERS).select("user_id")
     documents = load_user_documents(spark, data_dir).select(F.col("user_id").cast("bigint").alias("user_id"))
-    return expected.join(relational, "user_id", "left_anti").select(F.lit("relational").alias("store"), "user_id").unionByName(
+    missing = expected.join(relational, "user_id", "left_anti").select(F.lit("relational").alias("store"), "user_id").unionByName(
         expected.join(documents, "user_id", "left_anti").select(F.lit("document").alias("store"), "user_id")
     )
+    if strict and not missing.isEmpty():
+        raise ValueError("users missing from a store")
+    return missing
 
 
 # ------------------------------------------------------------------ SQL statements of the results
