@@ -1,7 +1,7 @@
 """Ingest of raw event files into a nested events table and a quarantine.
 
-The unit of work is a source file: the events table and the quarantine are
-partitioned by ``file_name`` and written with dynamic partition overwrite,
+The unit of work is a source file: the events table, the quarantine and the
+per-record status are partitioned by ``file_name`` and written with dynamic partition overwrite,
 and a file is added to the manifest of ingested files only after both writes.
 A run that stops part-way is finished by running it again: files in the
 manifest are skipped, the others are rewritten whole, so no row is lost or
@@ -22,6 +22,7 @@ from feedkeep.sources import raw_events
 
 EVENTS = "events"
 QUARANTINE = "quarantine"
+STATUS = "status"
 MANIFEST = "ingested_files"
 
 
@@ -44,9 +45,11 @@ def ingested_files(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
-    """Ingest raw records ``(file_name, line_no, raw)`` into ``target``; returns their classification.
+    """Ingest raw records ``(file_name, line_no, raw)`` into ``target``; returns the status table.
 
-    Files already listed in the manifest are skipped.
+    Files already listed in the manifest are skipped. Events, quarantine and
+    per-record status are written per source file before the file enters the
+    manifest.
     """
     spark = lines.sparkSession
     done = ingested_files(spark, target)
@@ -79,7 +82,23 @@ def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
             .parquet(os.path.join(target, QUARANTINE))
         )
 
+        (
+            classified.select("file_name", "line_no", "status", "reason", "event_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name")
+            .parquet(os.path.join(target, STATUS))
+        )
+
         batch_files.write.mode("append").parquet(os.path.join(target, MANIFEST))
-        return classified.select("file_name", "line_no", "status", "reason", "event_id")
     finally:
         classified.unpersist()
+    return read_status(spark, target)
+
+
+def read_status(spark: SparkSession, target: str) -> DataFrame:
+    """The status of every ingested record: file, line, ok or malformed, the first problem, the event id."""
+    found = read_if_exists(spark, os.path.join(target, STATUS))
+    if found is None:
+        return spark.createDataFrame([], "file_name string, line_no bigint, status string, reason string, event_id bigint")
+    return found.select("file_name", "line_no", "status", "reason", "event_id")

@@ -26,8 +26,7 @@ from feedkeep.functions import event_number
 from feedkeep.model import KV_SCHEMA
 from feedkeep.operators import kv
 from feedkeep.operators.latest import latest_per_key
-from feedkeep.sinks.event_store import ingest_lines, read_if_exists
-from feedkeep.sources.raw_events import classify
+from feedkeep.sinks.event_store import ingest_lines, read_if_exists, read_status
 
 LATENESS = "3 days"
 LINES_SCHEMA = T.StructType(
@@ -67,18 +66,13 @@ def stream_ingest_lines(
 
     Returns the status of every ingested record (one row per file and line).
     """
-    status_dir = os.path.join(target, "status")
-
     def ingest(batch: DataFrame, batch_id: int) -> None:
+        # Files of a replayed batch are either in the manifest already (and skipped)
+        # or rewritten whole, so every record gets exactly one status row.
         ingest_lines(batch, target)
-        # The status is a pure function of the records, so a replayed batch rewrites the same rows.
-        classify(batch).select("file_name", "line_no", "status", "event_id").write.mode("overwrite").parquet(
-            os.path.join(status_dir, f"batch_id={batch_id}")
-        )
 
     _run(_source(spark, landing, LINES_SCHEMA, files_per_batch).writeStream.foreachBatch(ingest), checkpoint)
-    status = _changes(spark, status_dir, "file_name string, line_no bigint, status string, event_id bigint")
-    return status.select("file_name", "line_no", "status", "event_id")
+    return read_status(spark, target).select("file_name", "line_no", "status", "event_id")
 
 
 # ------------------------------------------------------------------ the feed

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from feedkeep.plans import raw
-from feedkeep.sinks.event_store import ingest_lines
+from feedkeep.sinks.event_store import ingest_lines, read_status
 from feedkeep.sources import raw_events
 
 ACCOUNT = {"id": "integer", "login": "string", "gravatar_id": "string", "url": "string", "avatar_url": "string",
@@ -177,3 +177,5 @@ def test_ingest_is_restartable(spark, scratch):
     assert sorted((r.event_id, r.file_name) for r in events) == [(10, "a.json"), (11, "b.json")]
     quarantine = spark.read.parquet(os.path.join(target, "quarantine")).collect()
     assert [(r.file_name, r.line_no) for r in quarantine] == [("a.json", 2)]
+    status = sorted((r.file_name, r.line_no, r.status) for r in read_status(spark, target).collect())
+    assert status == [("a.json", 1, "ok"), ("a.json", 2, "malformed"), ("b.json", 1, "ok"), ("b.json", 2, "ok")]
