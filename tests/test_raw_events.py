@@ -111,6 +111,22 @@ def test_status_matches_python_classifier(spark, request, folder):
     assert len(scan) + len(got) == len(lines)
     want_ids = {(r.file_name, r.line_no): python_status(r.raw)[1] for r in lines.itertuples()}
     assert all(want_ids[(r.file_name, r.line_no)] == r.event_id for r in scan.itertuples())
+    records = {(r.file_name, r.line_no): json.loads(r.raw) for r in lines.itertuples() if python_status(r.raw)[0] == "ok"}
+
+    def at(rec, *path):
+        for p in path:
+            rec = rec.get(p) if isinstance(rec, dict) else None
+        return rec
+
+    for r in scan.itertuples():
+        rec = records[(r.file_name, r.line_no)]
+        want = (at(rec, "type"), at(rec, "actor", "id"), at(rec, "actor", "login"), at(rec, "repo", "id"),
+                at(rec, "repo", "name"), at(rec, "payload", "action"), at(rec, "payload", "issue", "id"),
+                at(rec, "payload", "comment", "id"), at(rec, "public"))
+        got = (r.event_type, r.actor_id, r.actor_login, r.repo_id, r.repo_name, r.action, r.issue_id, r.comment_id, r.public)
+        assert tuple(None if pd.isna(x) else x for x in got) == want
+        stamp = dt.datetime.fromisoformat(rec["created_at"].replace("Z", "+00:00")).replace(tzinfo=None)
+        assert r.created_at.to_pydatetime() == stamp
 
 
 # Made-up records for the test; none of them comes from a real feed.
@@ -154,7 +170,7 @@ def test_edge_cases(spark):
     for i, (name, text, status) in enumerate(EDGE_CASES):
         assert got[i].status == status, (name, got[i].reason)
         assert python_status(text)[0] == status, name
-    scan = {r.line_no: r for r in raw_events.flat_events(raw_events.classify(lines)).collect()}
+    scan = {r.line_no: r for r in raw_events.flat_events(raw_events.classify(lines, keep_record=True)).collect()}
     assert scan[0].event_id == 10 and scan[0].action == "opened" and scan[0].actor_login == "a"
     assert scan[0].created_at == dt.datetime(2026, 3, 1)
 
