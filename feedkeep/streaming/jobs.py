@@ -56,6 +56,52 @@ def _changes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return found
 
 
+def _folded_upto(spark: SparkSession, compacted: str) -> int | None:
+    """The last batch id folded into a complete compacted snapshot, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(compacted)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
+def read_view(
+    spark: SparkSession, changes: str, keys: list[str], newest_first: list, schema: str
+) -> DataFrame:
+    """Newest row per key over the change batches: the latest compacted snapshot plus later batches.
+
+    Batches already folded are skipped by partition pruning on ``batch_id``.
+    """
+    rows = _changes(spark, changes, schema + ", batch_id int")
+    compacted = changes.rstrip("/") + "_compacted"
+    upto = _folded_upto(spark, compacted)
+    if upto is not None:
+        base = spark.read.parquet(f"{compacted}/upto={upto}")
+        rows = base.unionByName(rows.where(F.col("batch_id") > upto))
+    return latest_per_key(rows, keys, newest_first).drop("batch_id")
+
+
+def compact(spark: SparkSession, changes: str, keys: list[str], newest_first: list, schema: str) -> None:
+    """Fold every change batch so far into one snapshot of the newest row per key.
+
+    Earlier snapshots and batch folders are left in place; readers move to the
+    new snapshot once its write has completed.
+    """
+    rows = _changes(spark, changes, schema + ", batch_id int")
+    last = rows.agg(F.max("batch_id")).first()[0]
+    if last is None or last == _folded_upto(spark, changes.rstrip("/") + "_compacted"):
+        return
+    view = read_view(spark, changes, keys, newest_first, schema).withColumn("batch_id", F.lit(last))
+    view.write.mode("overwrite").parquet(f"{changes.rstrip('/')}_compacted/upto={last}")
+
+
 # ------------------------------------------------------------------ raw event files
 
 
@@ -95,25 +141,27 @@ def stream_issues_table(
         F.col("created_at").alias("event_at"),
         event_number("event_id").alias("event_num"),
     )
-    newest_first = [F.col("event_at").desc(), F.col("event_num").desc()]
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest_per_key(batch, "issue_id", newest_first).write.mode("overwrite").parquet(
+        latest_per_key(batch, "issue_id", _issue_newest()).write.mode("overwrite").parquet(
             os.path.join(changes, f"batch_id={batch_id}")
         )
 
     _run(snaps.writeStream.foreachBatch(upsert), checkpoint)
+    compact(spark, changes, ["issue_id"], _issue_newest(), ISSUE_CHANGE_SCHEMA)
     return read_issues_table(spark, changes)
 
 
+ISSUE_CHANGE_SCHEMA = (
+    "issue_id bigint, repo_id bigint, state string, comments_count int, updated_at timestamp, "
+    "closed_at timestamp, title string, event_at timestamp, event_num bigint"
+)
+def _issue_newest() -> list:
+    return [F.col("event_at").desc(), F.col("event_num").desc()]
+
+
 def read_issues_table(spark: SparkSession, changes: str) -> DataFrame:
-    """The Issues table: the newest snapshot per issue over all upserted batches."""
-    rows = _changes(
-        spark, changes,
-        "issue_id bigint, repo_id bigint, state string, comments_count int, updated_at timestamp, "
-        "closed_at timestamp, title string, event_at timestamp, event_num bigint",
-    )
-    newest = latest_per_key(rows, "issue_id", [F.col("event_at").desc(), F.col("event_num").desc()])
+    """The Issues table: the newest snapshot per issue over the compacted snapshot and later batches."""
+    newest = read_view(spark, changes, ["issue_id"], _issue_newest(), ISSUE_CHANGE_SCHEMA)
     return newest.select("issue_id", "repo_id", "state", "comments_count", "updated_at", "closed_at", "title")
 
 
@@ -141,8 +189,9 @@ def stream_event_counts(
         )
 
     _run(out.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    rows = _changes(spark, changes, "window_start timestamp, event_type string, events bigint, seen_in bigint")
-    latest = latest_per_key(rows, ["window_start", "event_type"], [F.col("seen_in").desc()])
+    keys, schema = ["window_start", "event_type"], "window_start timestamp, event_type string, events bigint, seen_in bigint"
+    compact(spark, changes, keys, [F.col("seen_in").desc()], schema)
+    latest = read_view(spark, changes, keys, [F.col("seen_in").desc()], schema)
     return latest.select("window_start", "event_type", "events")
 
 
