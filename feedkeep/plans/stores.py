@@ -92,8 +92,6 @@ def provision_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     every provisioned object with whether the targets now hold it."""
     root = new_run_dir(spark, "provision")
     relational, documents, keyvalue = provision_targets(spark, root)
-    provisioned_again = provision_targets(spark, root)  # a second run finds everything and changes nothing
-    del provisioned_again
     held = [("relational", t, relational.table_exists(t)) for t in TABLES]
     held.append(("document", USERS_COLLECTION, documents.exists(USERS_COLLECTION)))
     held.append(("keyvalue", "pairs", bool(keyvalue.versions())))
