@@ -14,7 +14,7 @@ from feedkeep.model import LOAD_ORDER, TABLES
 from feedkeep.operators.latest import latest_per_key
 from feedkeep.plans.documents import USERS_COLLECTION, USERS_VALIDATOR
 from feedkeep.sinks.documents import DocumentStore
-from feedkeep.sinks.event_store import _exists
+from feedkeep.workspace import path_exists
 from feedkeep.sinks.keyvalue import KeyValueStore
 from feedkeep.sinks.relational import RelationalStore
 from feedkeep.sources.jdbc import sliced_read
@@ -40,7 +40,7 @@ def table_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
     counts = []
     for name in names:
         path = table_path(data_dir, name)
-        if _TABLE_NAME.match(name) and _exists(spark, path):
+        if _TABLE_NAME.match(name) and path_exists(spark, path):
             counts.append((name, spark.read.parquet(path).count()))
     found = spark.createDataFrame(counts, "object_name string, row_count bigint")
     audit = required.join(found, "object_name", "left").select(

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedkeep.sinks.event_store import _exists
+from feedkeep.workspace import path_exists
 
 META = "_collection"
 
@@ -32,7 +32,7 @@ class DocumentStore:
         return os.path.join(self.location, collection)
 
     def exists(self, collection: str) -> bool:
-        return _exists(self.spark, os.path.join(self.path(collection), META))
+        return path_exists(self.spark, os.path.join(self.path(collection), META))
 
     def provision(self, collection: str, validator: dict, unique: list[str]) -> None:
         """Create the collection with its validator and unique index when absent."""
@@ -56,7 +56,7 @@ class DocumentStore:
         if self.fmt != "json":
             return self.spark.read.format(self.fmt).options(**self.options).schema(schema).load()
         docs = os.path.join(self.path(collection), "docs")
-        if not _exists(self.spark, docs):
+        if not path_exists(self.spark, docs):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).json(docs)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedkeep.operators.latest import latest_per_key
 from feedkeep.sources import raw_events
+from feedkeep.workspace import path_exists
 
 EVENTS = "events"
 QUARANTINE = "quarantine"
@@ -26,15 +27,8 @@ STATUS = "status"
 MANIFEST = "ingested_files"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(path)
