@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from feedkeep.functions import normalized_name, utc_date
 from feedkeep.model import LOAD_ORDER, TABLES
-from feedkeep.operators.latest import latest_per_key
 from feedkeep.plans.documents import USERS_COLLECTION, USERS_VALIDATOR
 from feedkeep.sinks.documents import DocumentStore
 from feedkeep.workspace import path_exists
@@ -109,9 +108,11 @@ def export_events_by_date(feed: DataFrame, target: str, max_records_per_file: in
     """Write one row per event id, full nested rows, into one folder per UTC event date.
 
     Only the dates present in ``feed`` are replaced (dynamic partition
-    overwrite), so rewriting an export never doubles it.
+    overwrite), so rewriting an export never doubles it. Copies of an event
+    are identical, so any one of them is kept; the deduplication is combined
+    map-side before the shuffle.
     """
-    events = latest_per_key(feed, "event_id", [F.col("received_at").asc()])
+    events = feed.dropDuplicates(["event_id"])
     (
         events.withColumn("event_date", utc_date("created_at"))
         .write.mode("overwrite")
