@@ -110,11 +110,13 @@ def sessionize(
 ) -> DataFrame:
     """Add ``out``: the start of each row's session, sessions breaking at gaps over ``gap_seconds``.
 
-    One pass over the rows, partitioned by ``(key, bucket)``: gaps inside a
-    bucket come from ``lag``; a bucket's first row, and rows before the
-    bucket's first break, take their start from a one-row summary per bucket
-    (first and last time, last break) carried across the key's buckets in a
-    small per-key window.
+    Rows are partitioned by ``(key, bucket)``: gaps inside a bucket come from
+    ``lag``; a bucket's first row, and rows before the bucket's first break,
+    take their start from a one-row summary per bucket (first and last time,
+    last break) carried across the key's buckets in a small per-key window.
+    The summaries come from a column-pruned copy of the same windowed rows, so
+    the rows are shuffled twice (once pruned), and no task ever holds more than
+    one bucket of one key.
     """
     gap = F.lit(gap_seconds * MICROS_PER_SECOND)
     rows = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withColumn(
