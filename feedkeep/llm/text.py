@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20260301).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -74,7 +74,7 @@ class Hasher:
 
     def __init__(self, data: np.ndarray, lower: bool = False):
         values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
-        self.size = 1 << max(21, int(len(data)).bit_length())
+        self.size = 1 << max(20, int(len(data)).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * _powers(self.size, _BASE)[: len(data)], out=self.sums[1:])
 

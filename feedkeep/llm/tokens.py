@@ -20,8 +20,8 @@ from pyspark.sql import SparkSession
 
 from feedkeep.llm.text import text_bytes
 
-SLICE_BYTES = 8 << 20
-REMEMBERED = 250_000
+SLICE_BYTES = 4 << 20
+REMEMBERED = 150_000
 
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
