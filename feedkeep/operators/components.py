@@ -2,9 +2,9 @@
 
 Label propagation with shortcutting: every node starts with the smallest id
 among itself and its neighbours; each round a node takes the smallest label
-among its neighbours' labels, then jumps to its label's label. Rounds repeat
-until no label changes, which takes a number of rounds logarithmic in the
-component diameter for most graphs. Each round's labels are checkpointed in
+among its neighbours' labels, offers it to the node its old label names, and
+then jumps to its label's label. Rounds repeat until no label changes; because
+whole trees of labels move at once, long chains take few rounds. Each round's labels are checkpointed in
 the shared folder, so the plan never grows and a lost executor recomputes at
 most one round. A node with very many edges (a bot commenting everywhere) is
 handled by the map-side ``min`` and by adaptive skew-join splitting.
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from feedkeep.workspace import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge between different nodes, without repeats."""
@@ -34,9 +32,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     both = cut_lineage(undirected(edges, src, dst))
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = cut_lineage(labels)
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        lowest = offered.groupBy("node").agg(F.min("label").alias("offer"))
+        lower = labels.join(lowest, "node").where(F.col("offer") < F.col("label"))
+        moved = lower.select("node", F.col("offer").alias("label")).unionByName(
+            lower.select(F.col("label").alias("node"), F.col("offer").alias("label"))
+        )
+        merged = labels.unionByName(moved).groupBy("node").agg(F.min("label").alias("label"))
         parent = merged.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
         jumped = merged.join(parent, "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce("parent_label", "label")).alias("label")
@@ -46,6 +49,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         labels = jumped
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -2,9 +2,9 @@
 foreign-key order.
 
 Row rules come first (NOT NULL, lengths), then foreign keys against the
-*accepted* parents, so an invalid parent never lets its children in. Users
-and Repositories are insert-only against the stored rows: an accepted
-candidate whose key is stored is not written again and the stored row stays.
+stored and *accepted* parents, so an invalid parent never lets its children in.
+Every table is insert-only: an accepted candidate whose key is stored is not
+written again and the stored row stays. Of stored rows only the keys are read.
 Everything here is lazy; the sinks decide what is materialized.
 """
 
@@ -28,7 +28,7 @@ class TableLoad:
     name: str
     checked: DataFrame  # candidates + violations
     inserted: DataFrame  # accepted and not stored before
-    table: DataFrame  # the table after the load
+    keys: DataFrame  # the table's keys after the load
     already_stored: DataFrame  # accepted candidates whose key was stored before
 
     @property
@@ -42,6 +42,15 @@ class TableLoad:
 
 Materialize = Callable[[DataFrame], DataFrame]
 
+# The tables that a load of each table touches: itself and those its rows refer to.
+NEEDED = {
+    "users": ("users",),
+    "repositories": ("repositories",),
+    "issues": ("users", "repositories", "issues"),
+    "comments": ("users", "repositories", "issues", "comments"),
+    "payloads": ("users", "repositories", "issues", "comments", "payloads"),
+}
+
 
 def _same(df: DataFrame) -> DataFrame:
     return df
@@ -54,11 +63,11 @@ def _insert_only(
     ok = checks.accepted(checked).select(*columns)
     if stored is None:
         empty = ok.limit(0)
-        return TableLoad(name, checked, ok, ok, empty)
-    stored = stored.select(*columns)
-    new = ok.join(stored.select(key), key, "left_anti")
-    kept = ok.join(stored.select(key), key, "left_semi")
-    return TableLoad(name, checked, new, stored.unionByName(new), kept)
+        return TableLoad(name, checked, ok, ok.select(key), empty)
+    stored = stored.select(key)
+    new = ok.join(stored, key, "left_anti")
+    kept = ok.join(stored, key, "left_semi")
+    return TableLoad(name, checked, new, stored.unionByName(new.select(key)), kept)
 
 
 def load_users(feed: DataFrame, stored_users: DataFrame | None, materialize: Materialize = _same) -> TableLoad:
@@ -77,31 +86,31 @@ def load_repositories(
 
 
 def load_issues(
-    feed: DataFrame, users: DataFrame, repositories: DataFrame, materialize: Materialize = _same
+    feed: DataFrame, stored: DataFrame | None, users: DataFrame, repositories: DataFrame, materialize: Materialize = _same
 ) -> TableLoad:
     """Issues checked for lengths and for authors and repositories in the loaded parent tables."""
     checked = checks.check_length(ex.extract_issues(feed), ISSUES)
     checked = checks.check_foreign_key(checked, "user_id", users, "user_id")
     checked = checks.check_foreign_key(checked, "repo_id", repositories, "repo_id")
-    return _insert_only("issues", checked, "issue_id", ISSUES.columns, None, materialize)
+    return _insert_only("issues", checked, "issue_id", ISSUES.columns, stored, materialize)
 
 
 def load_comments(
-    feed: DataFrame, issues: DataFrame, users: DataFrame, materialize: Materialize = _same
+    feed: DataFrame, stored: DataFrame | None, issues: DataFrame, users: DataFrame, materialize: Materialize = _same
 ) -> TableLoad:
     checked = checks.check_length(ex.extract_comments(feed), COMMENTS)
     checked = checks.check_foreign_key(checked, "issue_id", issues, "issue_id")
     checked = checks.check_foreign_key(checked, "user_id", users, "user_id")
-    return _insert_only("comments", checked, "comment_id", COMMENTS.columns, None, materialize)
+    return _insert_only("comments", checked, "comment_id", COMMENTS.columns, stored, materialize)
 
 
 def load_payloads(
-    feed: DataFrame, issues: DataFrame, comments: DataFrame, materialize: Materialize = _same
+    feed: DataFrame, stored: DataFrame | None, issues: DataFrame, comments: DataFrame, materialize: Materialize = _same
 ) -> TableLoad:
     checked = checks.check_length(ex.extract_payloads(feed), PAYLOADS)
     checked = checks.check_foreign_key(checked, "issue_id", issues, "issue_id")
     checked = checks.check_foreign_key(checked, "comment_id", comments, "comment_id")
-    return _insert_only("payloads", checked, "payload_id", PAYLOADS.columns, None, materialize)
+    return _insert_only("payloads", checked, "payload_id", PAYLOADS.columns, stored, materialize)
 
 
 def plan_relational_load(
@@ -110,25 +119,32 @@ def plan_relational_load(
     stored_repositories: DataFrame | None,
     materialize: Materialize = _same,
     upto: str = "payloads",
+    stored_children: dict[str, DataFrame] | None = None,
 ) -> dict[str, TableLoad]:
-    """The table loads up to ``upto``, parents before children.
+    """The load of table ``upto`` and of the tables it refers to, parents before children.
+
+    ``stored_children`` holds the stored rows, or just their keys, of Issues,
+    Comments and Payloads; a table it lacks is taken as empty.
 
     ``materialize`` is applied to each table's checked candidates before its
     children use them (a checkpoint in a load job), so every table is checked
     once and counts taken before a write still describe the state before it.
     """
     out: dict[str, TableLoad] = {}
-    out["users"] = load_users(feed, stored_users, materialize)
-    out["repositories"] = load_repositories(feed, stored_repositories, materialize)
+    stored = stored_children or {}
+    if upto != "repositories":
+        out["users"] = load_users(feed, stored_users, materialize)
+    if upto != "users":
+        out["repositories"] = load_repositories(feed, stored_repositories, materialize)
     if upto in ("users", "repositories"):
         return out
-    out["issues"] = load_issues(feed, out["users"].table, out["repositories"].table, materialize)
+    out["issues"] = load_issues(feed, stored.get("issues"), out["users"].keys, out["repositories"].keys, materialize)
     if upto == "issues":
         return out
-    out["comments"] = load_comments(feed, out["issues"].accepted, out["users"].table, materialize)
+    out["comments"] = load_comments(feed, stored.get("comments"), out["issues"].keys, out["users"].keys, materialize)
     if upto == "comments":
         return out
-    out["payloads"] = load_payloads(feed, out["issues"].accepted, out["comments"].accepted, materialize)
+    out["payloads"] = load_payloads(feed, stored.get("payloads"), out["issues"].keys, out["comments"].keys, materialize)
     return out
 
 

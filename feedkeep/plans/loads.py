@@ -43,9 +43,10 @@ def run_relational_load(
     feed: DataFrame, store: RelationalStore, reject_dir: str, upto: str = "payloads"
 ) -> tuple[dict[str, rl.TableLoad], DataFrame]:
     """Check and load the tables up to ``upto``; returns the loads and their counts (taken before the writes)."""
-    before_users = cut_lineage(store.read("users"))
-    before_repos = cut_lineage(store.read("repositories"))
-    plan = rl.plan_relational_load(feed, before_users, before_repos, materialize=cut_lineage, upto=upto)
+    before = {t.name: cut_lineage(store.read(t.name).select(t.columns[0])) for t in LOAD_ORDER if t.name in rl.NEEDED[upto]}
+    plan = rl.plan_relational_load(
+        feed, before.get("users"), before.get("repositories"), materialize=cut_lineage, upto=upto, stored_children=before
+    )
     counts = None
     for name in ORDER:
         if name not in plan:
@@ -105,7 +106,7 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     users = read_table(spark, data_dir, STORED_USERS)
     repos = read_table(spark, data_dir, STORED_REPOSITORIES)
-    plan = rl.plan_relational_load(feed, users, repos)
+    plan = rl.plan_relational_load(feed, users, repos, materialize=cut_lineage)
     out = None
     for name in ORDER:
         rules = plan[name].checked.select(F.explode(VIOLATIONS).alias("rule"))

@@ -115,6 +115,7 @@ def export_events_by_date(feed: DataFrame, target: str, max_records_per_file: in
     events = feed.dropDuplicates(["event_id"])
     (
         events.withColumn("event_date", utc_date("created_at"))
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", str(max_records_per_file))

@@ -1,12 +1,12 @@
-"""Ingest of raw event files into a nested events table and a quarantine.
-
-The unit of work is a source file: the events table, the quarantine and the
-per-record status are partitioned by ``file_name`` and written with dynamic partition overwrite,
-and a file is added to the manifest of ingested files only after both writes.
-A run that stops part-way is finished by running it again: files in the
-manifest are skipped, the others are rewritten whole, so no row is lost or
-written twice. An event delivered in two files is kept once, at its first
-position.
+"""Ingest of raw event records into a nested events table and a quarantine.
+
+Each run writes its records as one numbered batch: the events, the quarantine
+and the per-record status go to folders of that number, and the number enters
+the list of complete batches only after all three. A run that stops part-way is
+finished by running it again: its number was never listed, so its folders are
+written anew, and records with a status in a complete batch are skipped. A file
+may therefore arrive in several parts. An event delivered twice is kept once,
+at its first position. Readers see complete batches only.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from feedkeep.workspace import path_exists
 EVENTS = "events"
 QUARANTINE = "quarantine"
 STATUS = "status"
-MANIFEST = "ingested_files"
+COMPLETE = "complete_batches"
+STATUS_SCHEMA = "file_name string, line_no bigint, status string, reason string, event_id bigint"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -34,57 +35,48 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(path)
 
 
-def ingested_files(spark: SparkSession, target: str) -> DataFrame | None:
-    return read_if_exists(spark, os.path.join(target, MANIFEST), "file_name string")
+def last_batch(spark: SparkSession, target: str) -> int:
+    """Number of the last complete batch, 0 before the first."""
+    done = read_if_exists(spark, os.path.join(target, COMPLETE), "batch int")
+    return (done.agg(F.max("batch")).first()[0] or 0) if done is not None else 0
+
+
+def read_batches(spark: SparkSession, target: str, name: str, upto: int | None = None) -> DataFrame | None:
+    """One of the tables ``events``, ``quarantine`` and ``status``, or None before the first complete batch."""
+    upto = last_batch(spark, target) if upto is None else upto
+    if not upto:
+        return None
+    return spark.read.parquet(os.path.join(target, name)).where(F.col("batch") <= upto).drop("batch")
 
 
 def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
     """Ingest raw records ``(file_name, line_no, raw)`` into ``target``; returns the status table.
 
-    Files already listed in the manifest are skipped. Events, quarantine and
-    per-record status are written per source file before the file enters the
-    manifest.
+    Records that a complete batch has a status for are skipped.
     """
     spark = lines.sparkSession
-    done = ingested_files(spark, target)
-    todo = lines if done is None else lines.join(done, "file_name", "left_anti")
+    last = last_batch(spark, target)
+    done = read_batches(spark, target, STATUS, last)
+    todo = lines if done is None else lines.join(done.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     classified = raw_events.classify(todo).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch_files = classified.select("file_name").distinct()
 
+    def write(rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(target, name, f"batch={last + 1}"))
+
+    try:
         events = raw_events.nested_events(classified)
         first = latest_per_key(events, "event_id", [F.col("file_name").asc(), F.col("line_no").asc()])
-        stored = read_if_exists(spark, os.path.join(target, EVENTS))
+        stored = read_batches(spark, target, EVENTS, last)
         if stored is not None:
-            # Ids already stored from other files win; files of this batch are being rewritten.
-            other_files = stored.join(batch_files, "file_name", "left_anti").select("event_id")
-            first = first.join(other_files, "event_id", "left_anti")
-        (
-            first.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(os.path.join(target, EVENTS))
-        )
-
-        quarantined = raw_events.rows_with_status(classified, raw_events.STATUS_MALFORMED).select(
-            "file_name", "line_no", "raw", "reason"
-        )
-        (
-            quarantined.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(os.path.join(target, QUARANTINE))
-        )
-
-        (
-            classified.select("file_name", "line_no", "status", "reason", "event_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(os.path.join(target, STATUS))
-        )
-
-        batch_files.write.mode("append").parquet(os.path.join(target, MANIFEST))
+            # Copies of an event carry its time, so only ids from the times at hand can repeat.
+            span = events.agg(F.min("created_at"), F.max("created_at")).first()
+            near = F.col("created_at").isNull() | F.col("created_at").between(F.lit(span[0]), F.lit(span[1]))
+            first = first.join(stored.where(near).select("event_id"), "event_id", "left_anti")
+        write(first, EVENTS)
+        malformed = raw_events.rows_with_status(classified, raw_events.STATUS_MALFORMED)
+        write(malformed.select("file_name", "line_no", "raw", "reason"), QUARANTINE)
+        write(classified.select("file_name", "line_no", "status", "reason", "event_id"), STATUS)
+        spark.createDataFrame([(last + 1,)], "batch int").write.mode("append").parquet(os.path.join(target, COMPLETE))
     finally:
         classified.unpersist()
     return read_status(spark, target)
@@ -92,7 +84,7 @@ def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
 
 def read_status(spark: SparkSession, target: str) -> DataFrame:
     """The status of every ingested record: file, line, ok or malformed, the first problem, the event id."""
-    found = read_if_exists(spark, os.path.join(target, STATUS))
+    found = read_batches(spark, target, STATUS)
     if found is None:
-        return spark.createDataFrame([], "file_name string, line_no bigint, status string, reason string, event_id bigint")
+        return spark.createDataFrame([], STATUS_SCHEMA)
     return found.select("file_name", "line_no", "status", "reason", "event_id")

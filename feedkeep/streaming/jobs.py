@@ -29,6 +29,8 @@ from feedkeep.operators.latest import latest_per_key
 from feedkeep.sinks.event_store import ingest_lines, read_if_exists, read_status
 
 LATENESS = "3 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LINES_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("raw", T.StringType())]
 )
@@ -113,8 +115,8 @@ def stream_ingest_lines(
     Returns the status of every ingested record (one row per file and line).
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        # Files of a replayed batch are either in the manifest already (and skipped)
-        # or rewritten whole, so every record gets exactly one status row.
+        # Records of a replayed batch are either committed already (and skipped)
+        # or written anew, so every record gets exactly one status row.
         ingest_lines(batch, target)
 
     _run(_source(spark, landing, LINES_SCHEMA, files_per_batch).writeStream.foreachBatch(ingest), checkpoint)
@@ -198,15 +200,23 @@ def stream_event_counts(
 def stream_dedupe_events(
     spark: SparkSession, landing: str, feed_schema: T.StructType, target: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Pass each event on once: ids are kept in checkpointed state for three days of event time,
-    and the file sink's commit log makes each output file count exactly once."""
+    """Pass each event on once, however late its first delivery or a repeat arrives.
+
+    Ids stay in checkpointed state for good, on disk in the RocksDB state store,
+    and the file sink's commit log makes each output file count exactly once.
+    """
     out_dir = os.path.join(target, "unique_events")
     feed = _source(spark, landing, feed_schema, files_per_batch)
     rows = feed.select(
         "event_id", "event_type", F.col("actor.id").alias("actor_id"), F.col("repo.id").alias("repo_id"), "created_at"
-    ).withWatermark("created_at", LATENESS)
-    unique = rows.dropDuplicates(["event_id", "created_at"]).withColumn("event_id", event_number("event_id"))
-    _run(unique.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    )
+    unique = rows.dropDuplicates(["event_id"]).withColumn("event_id", event_number("event_id"))
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _run(unique.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    finally:
+        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
     return spark.read.parquet(out_dir)
 
 

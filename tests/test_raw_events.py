@@ -148,6 +148,13 @@ EDGE_CASES = [
     ("truncated", GOOD[:-20], "malformed"),
     ("trailing", GOOD + " x", "malformed"),
     ("two_objects", GOOD + GOOD, "malformed"),
+    ("closing_bracket", GOOD + "]", "malformed"),
+    ("text_after_bracket", GOOD + "] trailing text", "malformed"),
+    ("second_array", GOOD + "],[" + GOOD, "malformed"),
+    ("second_element", GOOD + "," + GOOD, "malformed"),
+    ("time_without_date", GOOD.replace('"2026-03-01T00:00:00Z","x_extra"', '"12:30:00","x_extra"'), "malformed"),
+    ("short_date", GOOD.replace('"2026-03-01T00:00:00Z","x_extra"', '"2026-3-1","x_extra"'), "malformed"),
+    ("large_number", GOOD.replace('"number":1,', '"number":5000000000,'), "ok"),
     ("dup_top", GOOD[:-1] + ',"type":"X"}', "malformed"),
     ("dup_nested", GOOD.replace('"login":"a",', '"login":"a","login":"b",'), "malformed"),
     ("id_number", GOOD.replace('"id":"10"', '"id":10'), "malformed"),
@@ -176,12 +183,28 @@ def test_edge_cases(spark):
 
 
 def test_schema_drift_reports_unknown_and_mistyped(spark):
-    rows = [("f.json", 0, GOOD), ("f.json", 1, EDGE_CASES[15][1]), ("f.json", 2, "[]")]
+    rows = [("f.json", 0, GOOD), ("f.json", 1, dict((n, t) for n, t, _ in EDGE_CASES)["actor_id_text"]), ("f.json", 2, "[]")]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, raw string")
     got = {(r.line_no, r.field_path, r.kind) for r in raw_events.schema_drift(lines).collect()}
     assert got == {(0, "x_extra", "unknown_field"), (1, "x_extra", "unknown_field"), (1, "actor.id", "type_mismatch")}
 
 
+def test_mistyped_label_fields_are_named(spark):
+    texts = [GOOD.replace('"name":"Bug"', '"name":5'), GOOD.replace('"labels":[', '"labels":[7,')]
+    lines = spark.createDataFrame([("f.json", i, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, raw string")
+    got = {(r.line_no, r.field_path) for r in raw_events.schema_drift(lines).where("kind = 'type_mismatch'").collect()}
+    assert got == {(0, "payload.issue.labels.name"), (1, "payload.issue.labels[]")}
+
+
+def test_file_in_two_parts_is_ingested_whole(spark, scratch):
+    rows = [("0042", 1, GOOD), ("0042", 2, GOOD.replace('"10"', '"11"'))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, raw string")
+    target = os.path.join(scratch, "ingest-parts")
+    ingest_lines(lines.where("line_no = 1"), target)
+    ingest_lines(lines.where("line_no = 2"), target)
+    assert sorted((r.file_name, r.line_no, r.event_id) for r in read_status(spark, target).collect()) == [("0042", 1, 10), ("0042", 2, 11)]
+
+
 def test_ingest_is_restartable(spark, scratch):
     rows = [("a.json", 1, GOOD), ("a.json", 2, "null"), ("b.json", 1, GOOD), ("b.json", 2, GOOD.replace('"10"', '"11"'))]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, raw string")
