@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from feedkeep.llm.text import text_bytes
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 REMEMBERED = 150_000
 
 _VISIBLE = np.zeros(256, bool)
@@ -58,7 +58,8 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def _chunk_ids(self, chunks: list[str]) -> list[bytes]:
+    def _chunk_ids(self, chunks: list[str], times: list[int]) -> list[bytes]:
+        """Ids of each chunk. Those that occur more than once at hand are remembered for later batches."""
         found = list(map(self.known.get, chunks))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for lo in range(0, len(missing), 10_000):
@@ -66,8 +67,8 @@ class Encoder:
             encoded = self.tokenizer.encode_batch([chunks[i] for i in part], add_special_tokens=False)
             for i, e in zip(part, encoded, strict=True):
                 found[i] = np.array(e.ids, "<u4").tobytes()
-        if len(self.known) < REMEMBERED:
-            self.known.update((chunks[i], found[i]) for i in missing[: REMEMBERED - len(self.known)])
+        again = [i for i in missing if times[i] > 1][: REMEMBERED - len(self.known)]
+        self.known.update((chunks[i], found[i]) for i in again)
         return found
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,10 +82,10 @@ class Encoder:
         if not len(data):
             return np.full(len(texts), end_id, np.uint32), np.arange(len(texts) + 1)
         chunks = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-        ids = self._chunk_ids(chunks.dictionary.to_pylist())
+        which = np.asarray(chunks.indices)
+        ids = self._chunk_ids(chunks.dictionary.to_pylist(), np.bincount(which).tolist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
-        which = np.asarray(chunks.indices)
         each = sizes[which]
         ahead = np.concatenate(([0], np.cumsum(each)))
         source = np.repeat((np.cumsum(sizes) - sizes)[which] - ahead[:-1], each)
