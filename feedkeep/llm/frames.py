@@ -34,6 +34,7 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *compute(part.column(column))], [*part.schema.names, *schema.names]
                 )
+        pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *schema.fields]))
 

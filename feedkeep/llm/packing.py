@@ -25,11 +25,12 @@ from pyspark.sql import types as T
 
 from feedkeep.llm.frames import without
 from feedkeep.llm.text import slices
-from feedkeep.llm.tokens import SLICE_BYTES, encoder, share_tokenizer, tokenizer_path
+from feedkeep.llm.tokens import encoder, share_tokenizer, tokenizer_path
 from feedkeep.sources.tables import read_table
 
 CAPACITY = 4096
 BLOCK = 2048
+SLICE_BYTES = 2 << 20
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 PIECE = T.StructType([
@@ -159,6 +160,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
                         waiting, count = [], 0
         if count:
             yield place()
+        waiting.clear()
+        pa.default_memory_pool().release_unused()
 
     return kept.select(*[F.col(f"`{c}`") for c in carried], "text").mapInArrow(run, schema)
 
