@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkeep.llm.text import slices
+from feedkeep.llm.text import release_memory, slices
 
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
@@ -29,12 +29,13 @@ def map_texts(
     kept = without(df, schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             for part in slices(batch, column):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *compute(part.column(column))], [*part.schema.names, *schema.names]
                 )
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *schema.fields]))
 

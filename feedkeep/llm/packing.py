@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkeep.llm.frames import without
-from feedkeep.llm.text import slices
+from feedkeep.llm.text import release_memory, slices
 from feedkeep.llm.tokens import encoder, share_tokenizer, tokenizer_path
 from feedkeep.sources.tables import read_table
 
@@ -111,6 +111,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
     types = [T.LongType()] * 5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encode = encoder(shared.value).encode
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple[pa.RecordBatch, np.ndarray]] = []
@@ -161,7 +162,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
         if count:
             yield place()
         waiting.clear()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return kept.select(*[F.col(f"`{c}`") for c in carried], "text").mapInArrow(run, schema)
 

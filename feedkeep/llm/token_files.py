@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkeep.llm.storage import open_folder
-from feedkeep.llm.text import slices
+from feedkeep.llm.text import release_memory, slices
 from feedkeep.llm.tokens import SLICE_BYTES, encoder, share_tokenizer, tokenizer_path
 from feedkeep.sources.tables import read_table
 from feedkeep.workspace import new_run_dir
@@ -105,6 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     shared = share_tokenizer(spark, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encode = encoder(shared.value).encode
         part, ids_seen, tokens, writer = TaskContext.get().partitionId(), [], 0, None
         files, root = open_folder(folder)
