@@ -99,6 +99,23 @@ def runs(
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def numbered(
+    df: DataFrame, key: str, ts: str, tiebreak: list[str], out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Add ``out``: each row's place among the rows of its key in time order, from 1.
+
+    Rows are numbered within their bucket; the rows of the key's earlier buckets
+    come from one count per bucket, so no task sorts a whole key.
+    """
+    rows = df.withColumn(BUCKET, _bucket(ts, bucket_seconds))
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = rows.groupBy(key, BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    ahead = ahead.select(key, BUCKET, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__ahead"))
+    w = Window.partitionBy(key, BUCKET).orderBy(*_order(ts, [F.col(c).asc() for c in tiebreak]))
+    placed = rows.withColumn("__place", F.row_number().over(w)).join(ahead, [key, BUCKET])
+    return placed.withColumn(out, (F.col("__ahead") + F.col("__place")).cast("int")).drop(BUCKET, "__place", "__ahead")
+
+
 def sessionize(
     df: DataFrame,
     key: str,

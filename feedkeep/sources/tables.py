@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FEED = "activity_events"
+ISSUE_UPDATES = "issue_updates"
 EVENT_LINES = "event_lines"
 STORED_USERS = "stored_users"
 STORED_REPOSITORIES = "stored_repositories"

@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "activity_events", "event_lines", "stored_users", "stored_repositories", "user_documents",
+    "activity_events", "issue_updates", "event_lines", "stored_users", "stored_repositories", "user_documents",
     "kv_writes", "kv_store", "required_objects",
 )
 

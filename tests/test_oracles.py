@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import activity, documents, entities, history, keyvalue, loads, quality, stores
+from feedkeep.plans import activity, documents, entities, followup, history, keyvalue, loads, quality, stores
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -68,6 +68,10 @@ CASES = [
     ("row_lookup", stores.row_lookup, stores.ROW_LOOKUP_SQL),
     ("relational_table_read", stores.relational_table_read, stores.RELATIONAL_TABLE_READ_SQL),
     ("partitioned_event_export", stores.partitioned_event_export, stores.PARTITIONED_EVENT_EXPORT_SQL),
+    ("issue_first_response", followup.issue_first_response, followup.ISSUE_FIRST_RESPONSE_SQL),
+    ("stale_stored_rows", followup.stale_stored_rows, followup.STALE_STORED_ROWS_SQL),
+    ("repo_rename_impact", followup.repo_rename_impact, followup.REPO_RENAME_IMPACT_SQL),
+    ("issue_activity_timeline", followup.issue_activity_timeline, followup.ISSUE_ACTIVITY_TIMELINE_SQL),
 ]
 
 # Jobs whose result may be empty on a given table set.
