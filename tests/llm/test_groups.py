@@ -81,6 +81,16 @@ def test_recurring_lines_go_and_copies_stay(spark, corpus):
     assert line_templates.clean_documents(spark, corpus([])).count() == 0
 
 
+def test_short_pages_lose_header_and_footer(spark, corpus):
+    rng = np.random.default_rng(8)
+    own = lambda n: " ".join(rng.integers(0, 10**6, n).astype(str)).translate(str.maketrans("0123456789", "abcdefghij"))
+    header, footer, lines = own(6), own(8), [own(20) for _ in range(12)]
+    # Made-up pages: most of their lines are boilerplate, and the footer is more widespread than the header.
+    texts = [f"{header}\n{line}\n{footer}" for line in lines[:5]] + [f"{line}\n{footer}" for line in lines[5:]]
+    rows = line_templates.clean_documents(spark, corpus(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == lines
+
+
 def test_nearest_neighbours(spark, corpus):
     rng = np.random.default_rng(7)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(900, 8)).astype("f4")] + [[1.0] * 8] * 60
