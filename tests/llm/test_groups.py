@@ -91,6 +91,17 @@ def test_short_pages_lose_header_and_footer(spark, corpus):
     assert [r.text for r in rows] == lines
 
 
+def test_short_lines_and_long_ones_recur(spark, corpus):
+    rng = np.random.default_rng(9)
+    own = lambda n: " ".join(rng.integers(0, 10**6, n).astype(str)).translate(str.maketrans("0123456789", "abcdefghij"))
+    # Made-up pages: a short line in all of them, one in a few, single numbers, and a long line in just two.
+    lines, long = [own(40) for _ in range(24)], own(60)
+    rest = [f"{line}\n{i}" + "\nRead more" * (i < 5) for i, line in enumerate(lines)]
+    texts = [f"All rights reserved.\n{text}" + f"\n{long}" * (i in (7, 8)) + "\n" * (i == 9) for i, text in enumerate(rest)]
+    rows = line_templates.clean_documents(spark, corpus(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [text + "\n" * (i == 9) for i, text in enumerate(rest)]
+
+
 def test_nearest_neighbours(spark, corpus):
     rng = np.random.default_rng(7)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(900, 8)).astype("f4")] + [[1.0] * 8] * 60
