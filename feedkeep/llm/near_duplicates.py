@@ -69,9 +69,9 @@ def minima(values: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def _sign(bands: int):
+def _sign(bands: int, words: int):
     def compute(texts: pa.Array) -> list[pa.Array]:
-        values, offsets = shingle_sets(texts, WORDS)
+        values, offsets = shingle_sets(texts, words)
         sizes = np.diff(offsets)
         full = np.flatnonzero(sizes)
         low = minima(values, offsets[full], bands * ROWS).astype(np.uint64).reshape(bands, ROWS, len(full))
@@ -119,7 +119,7 @@ def _spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _confirm(percent: int, bands: int):
+def _confirm(percent: int, bands: int, words: int):
     """Compare two tiles of a cluster, or one with itself; returns edges that connect what is linked."""
     count = bands * ROWS
     share = percent / 100
@@ -128,7 +128,7 @@ def _confirm(percent: int, bands: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         nodes, tile = table["node"].to_numpy(), table["tile"].to_numpy()
-        values, offsets = shingle_sets(pa.concat_arrays(table["text"].chunks), WORDS)
+        values, offsets = shingle_sets(pa.concat_arrays(table["text"].chunks), words)
         first, second = int(table["one"][0].as_py()), int(table["two"][0].as_py())
         left, right = np.flatnonzero(tile == first), np.flatnonzero(tile == second)
         low = minima(values, offsets[:-1], count)
@@ -153,17 +153,17 @@ def _confirm(percent: int, bands: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS) -> DataFrame:
     """Each document's set size and ``component_id``, the smallest doc_id it is connected to by links.
 
     Two documents are linked when ``100 * shared shingles >= percent * all shingles of both``.
-    A text of one to four words is a single shingle; an empty or null text is linked
+    Shingles have ``words`` words. A shorter text is a single shingle; an empty or null text is linked
     with nothing. Rows without a doc_id take no part and have no component. ``docs``
     needs the columns doc_id and text.
     """
     bands = bands_for(percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = cut_lineage(without(map_texts(texts, _SIGNED, _sign(bands)), ["text"]))
+    signed = cut_lineage(without(map_texts(texts, _SIGNED, _sign(bands, words)), ["text"]))
     first = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("node"))
     members = cut_lineage(signed.join(first, "set_id", "left").select(
         "doc_id", "n_shingles",
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
         .select("root", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"), "tile", "node", "text")
     )
-    links = pairs.groupBy("root", "one", "two").applyInArrow(_confirm(percent, bands), _LINKS)
+    links = pairs.groupBy("root", "one", "two").applyInArrow(_confirm(percent, bands, words), _LINKS)
     groups = star_components(links)
     return members.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
 

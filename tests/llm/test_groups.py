@@ -102,6 +102,17 @@ def test_short_lines_and_long_ones_recur(spark, corpus):
     assert [r.text for r in rows] == [text + "\n" * (i == 9) for i, text in enumerate(rest)]
 
 
+def test_passages_inside_longer_lines_go(spark, corpus):
+    rng = np.random.default_rng(10)
+    own = lambda n: " ".join(rng.integers(0, 10**6, n).astype(str)).translate(str.maketrans("0123456789", "abcdefghij")) + "."
+    # Made-up articles of one line: two share a passage of short sentences, three others a long sentence.
+    passage, sentence = " ".join([own(14), own(3), own(20), own(18)]), own(12)
+    parts = [(f"{own(40)} ", own(50)) for _ in range(8)]
+    texts = [a + {0: passage + " ", 1: passage + " "}.get(i, f"{sentence} " if i < 5 else "") + b for i, (a, b) in enumerate(parts)]
+    rows = line_templates.clean_documents(spark, corpus(texts)).orderBy("doc_id").collect()
+    assert [(r.text, r.dropped_lines) for r in rows] == [(a + b, int(i < 5)) for i, (a, b) in enumerate(parts)]
+
+
 def test_nearest_neighbours(spark, corpus):
     rng = np.random.default_rng(7)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(900, 8)).astype("f4")] + [[1.0] * 8] * 60
