@@ -7,7 +7,8 @@ with the largest sum wins.
 
 Frequencies come from texts of a stated language. Of each language about
 ``TEXTS`` are taken, chosen by a hash of their id, so that a rare language is learnt as well
-as a common one and the cost does not grow with the corpus. Spark counts; only
+as a common one and the cost does not grow with the corpus. ``LANGUAGES`` bounds the number of
+languages, so that their list can go to every task; the rarest are left out. Spark counts; only
 the features that are most frequent in any language go to the tasks. Runs of over 64
 letters are no words to learn.
 
@@ -34,6 +35,7 @@ from feedkeep.workspace import cut_lineage
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
 TEXTS = 2000
+LANGUAGES = 1000
 WORDS = 100_000
 PIECES = 50_000
 LONGEST_PIECE = 4
@@ -111,7 +113,8 @@ def count_features(texts: DataFrame) -> DataFrame:
 def learn(docs: DataFrame, texts: int = TEXTS, words: int = WORDS, pieces: int = PIECES) -> Model:
     """Learn from the columns text and lang; doc_id only picks the texts. Rows without any of the three are not used."""
     stated = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
-    shares = stated.groupBy("lang").agg((F.lit(texts) / F.count("*")).alias("share"))
+    shares = stated.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(LANGUAGES)
+    shares = F.broadcast(shares.select("lang", (F.lit(texts) / F.col("texts")).alias("share")))
     place = F.pmod(F.xxhash64("doc_id", F.lit("lang")), F.lit(1 << 30)) / (1 << 30)
     chosen = stated.join(shares, "lang").where(place < F.col("share")).select("lang", "text")
     counts = cut_lineage(count_features(chosen))
