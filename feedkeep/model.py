@@ -43,8 +43,33 @@ class TableSpec:
         """Columns that may not be NULL: the key and the NOT NULL columns."""
         return (self.key,) + tuple(c for c in self.not_null if c != self.key)
 
-    def ddl(self) -> str:
-        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+    def sql_type(self, column: str) -> str:
+        """The declared type: ``VARCHAR(n)`` or ``TEXT`` for text, else the name of the column's type."""
+        if column in self.char_limits:
+            return f"VARCHAR({self.char_limits[column]})"
+        return "TEXT" if column in self.byte_limits else self.schema[column].dataType.simpleString().upper()
+
+    def parent(self, column: str) -> str | None:
+        """The table that a foreign key column refers to."""
+        return next((fk.parent for fk in self.foreign_keys if fk.column == column), None)
+
+    def ddl(self, with_limits: bool = False) -> str:
+        """Columns for Spark's catalog.
+
+        With limits, text columns are ``VARCHAR(n)``: Spark then refuses longer text, and
+        cuts spaces at its end to the limit as databases do. It knows no TEXT.
+        """
+        if not with_limits:
+            return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        return ", ".join(f"`{c}` {self.sql_type(c).replace('TEXT', 'STRING')}" for c in self.columns)
+
+    def jdbc_schema(self) -> T.StructType:
+        """The schema from which Spark creates the table in a database, NOT NULL columns included."""
+        return T.StructType([T.StructField(f.name, f.dataType, f.name not in self.required) for f in self.schema.fields])
+
+    def jdbc_column_types(self) -> str:
+        """What the JDBC option ``createTableColumnTypes`` takes; a database's own text type serves for TEXT."""
+        return ", ".join(f"{c} {self.sql_type(c)}" for c in self.columns if c not in self.byte_limits)
 
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:

@@ -53,11 +53,13 @@ def check_foreign_key(df: DataFrame, column: str, parent_keys: DataFrame, parent
     The parent side is reduced to its distinct keys; Spark picks a broadcast or
     a sort-merge join from their measured size, and adaptive execution splits
     a child partition skewed on one hot key. Rows without a parent key match
-    nothing; a second join column spreads them by a hash of their own key.
+    nothing; a second join column spreads them by a hash of their own key. On the
+    parent side that column is zero for every key, written so that it is no constant,
+    which the optimizer would remove from the join.
     """
     hit = f"__has_parent_{column}"
-    keys = parent_keys.select(F.col(parent_column).alias(f"__pk_{column}")).distinct().withColumns(
-        {hit: F.lit(True), "__spread": F.lit(0).cast("long")}
+    keys = parent_keys.select(F.col(parent_column).cast("long").alias(f"__pk_{column}")).distinct().withColumns(
+        {hit: F.lit(True), "__spread": F.pmod(F.col(f"__pk_{column}"), F.lit(1).cast("long"))}
     )
     spread = F.when(F.col(column).isNull(), F.xxhash64(F.col(df.columns[0]))).otherwise(F.lit(0).cast("long"))
     joined = df.join(keys, (F.col(column) == F.col(f"__pk_{column}")) & (spread == F.col("__spread")), "left").drop("__spread")

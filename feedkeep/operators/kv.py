@@ -20,6 +20,13 @@ def apply_writes(stored: DataFrame, writes: DataFrame, order: str = "write_seq")
     return both.groupBy("key").agg(F.max_by("value", "rank").alias("value"))
 
 
+def merge_pairs(stored: DataFrame, pairs: DataFrame) -> DataFrame:
+    """All pairs after writing ``pairs``, one per key, over ``stored``; ``is_new`` and ``was_stored`` tell where each key was."""
+    both = stored.select("key", "value", F.lit(False).alias("new")).unionByName(pairs.select("key", "value", F.lit(True).alias("new")))
+    found = both.groupBy("key").agg(F.max_by("value", "new").alias("value"), F.max("new").alias("is_new"), F.min("new").alias("all_new"))
+    return found.select("key", "value", "is_new", (~F.col("all_new")).alias("was_stored"))
+
+
 def lookup(keys: DataFrame, pairs: DataFrame) -> DataFrame:
     """The value of each requested key, NULL on a miss; exact key match."""
     return keys.select("key").join(pairs.select("key", "value"), "key", "left")

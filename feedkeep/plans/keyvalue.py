@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeep.model import INT32_MAX, INT32_MIN, RULE_ID_RANGE, RULE_NOT_NULL, USERS
 from feedkeep.operators import kv
 from feedkeep.operators import relational_load as rl
+from feedkeep.operators.checks import VIOLATIONS
 from feedkeep.plans.documents import USERS_COLLECTION, USERS_VALIDATOR
 from feedkeep.plans.loads import LOAD_USERS_TABLE_SQL, _users_sql, load_users_table, open_store
 from feedkeep.sinks.documents import DocumentStore
@@ -86,59 +87,60 @@ FROM ({LOAD_USERS_TABLE_SQL})
 """
 
 
-def multi_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's users loaded into the relational, document and key-value targets in one job.
+COUNTS = "target string, candidates long, written long, rejected long, already_present long"
 
-    The newest user snapshots are checked once and checkpointed; each target
-    applies its own contract to the same rows, writes its accepted rows and its
-    rejects, and a row valid in one target is never cut to fit another.
-    """
-    feed = read_feed(spark, data_dir)
-    stored_users = cut_lineage(read_table(spark, data_dir, STORED_USERS))
-    users = rl.load_users(feed, stored_users, materialize=cut_lineage)
-    cands = users.checked
-    run_dir = new_run_dir(spark, "multi_store_sync")
-
-    relational, _ = open_store(spark, data_dir, os.path.join(run_dir, "relational"))
-    rel = rl.load_counts(users).select(
-        F.lit("relational").alias("target"), "candidates", F.col("inserted").alias("written"), "rejected",
-        F.col("already_stored").alias("already_present"),
-    )
-    rel = cut_lineage(rel)
-    relational.append("users", users.inserted)
-    users.rejected.write.mode("overwrite").parquet(os.path.join(run_dir, "rejects", "relational"))
 
+def write_users_as_documents(users: DataFrame, location: str, reject_dir: str) -> DataFrame:
+    """Write Users rows to a new document collection under its own rules; returns the counts, taken during the write."""
     in_range = F.col("user_id").between(INT32_MIN, INT32_MAX)
-    doc_ok = in_range & F.col("login").isNotNull()
-    documents = DocumentStore(spark, os.path.join(run_dir, "document"))
+    fits = in_range & F.col("login").isNotNull()
+    documents = DocumentStore(users.sparkSession, location)
     documents.provision(USERS_COLLECTION, USERS_VALIDATOR, ["user_id"])
+    seen = Observation()
+    counted = users.observe(seen, F.count(F.lit(1)).alias("candidates"), F.count_if(fits).alias("written"))
     documents.write(
         USERS_COLLECTION,
-        cands.where(doc_ok).select(F.col("user_id").cast("int").alias("user_id"), "login", "gravatar_id", "url", "avatar_url"),
+        counted.where(fits).select(F.col("user_id").cast("int").alias("user_id"), "login", "gravatar_id", "url", "avatar_url"),
     )
     rule = F.when(~in_range, F.lit(RULE_ID_RANGE)).otherwise(F.lit(RULE_NOT_NULL))
-    cands.where(~doc_ok).withColumn("rule", rule).write.mode("overwrite").parquet(os.path.join(run_dir, "rejects", "document"))
-    doc = cands.agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.count(F.when(doc_ok, 1)).alias("written"),
-        F.count(F.when(~doc_ok, 1)).alias("rejected"),
-    ).select(F.lit("document").alias("target"), "candidates", "written", "rejected", F.lit(0).cast("bigint").alias("already_present"))
-
-    stored_pairs = cut_lineage(read_table(spark, data_dir, KV_STORE))
-    pairs = kv.rows_as_pairs(cands, "users", "user_id", USERS.columns)
-    stored_keys = stored_pairs.select("key").distinct().withColumn("__stored", F.lit(True))
-    kv_counts = pairs.join(stored_keys, "key", "left").agg(
-        F.count(F.lit(1)).alias("candidates"), F.count("__stored").alias("already_present")
-    ).select(
-        F.lit("keyvalue").alias("target"), "candidates", F.col("candidates").alias("written"),
-        F.lit(0).cast("bigint").alias("rejected"), "already_present",
+    users.where(~fits).withColumn("rule", rule).write.mode("overwrite").parquet(reject_dir)
+    total, written = seen.get["candidates"], seen.get["written"]
+    return users.sparkSession.createDataFrame([("document", total, written, total - written, 0)], COUNTS)
+
+
+def write_users_as_pairs(users: DataFrame, stored: DataFrame, location: str) -> DataFrame:
+    """Write Users rows over the stored pairs as a key-value snapshot; returns the counts, taken during the write."""
+    merged = kv.merge_pairs(stored, kv.rows_as_pairs(users, "users", "user_id", USERS.columns))
+    seen = Observation()
+    counted = merged.observe(
+        seen, F.count_if("is_new").alias("written"), F.count_if(F.col("is_new") & F.col("was_stored")).alias("already_present")
     )
-    kv_counts = cut_lineage(kv_counts)
-    keyvalue = KeyValueStore(spark, os.path.join(run_dir, "keyvalue"))
-    keyvalue.write_snapshot(stored_pairs)
-    merged = kv.apply_writes(stored_pairs, pairs.withColumn("write_seq", F.lit(1)))
-    keyvalue.write_snapshot(merged)
-    return rel.unionByName(cut_lineage(doc)).unionByName(kv_counts)
+    KeyValueStore(users.sparkSession, location).write_snapshot(counted)
+    written = seen.get["written"]
+    return users.sparkSession.createDataFrame([("keyvalue", written, written, 0, seen.get["already_present"])], COUNTS)
+
+
+def multi_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's users loaded into the relational, document and key-value targets in one job.
+
+    The newest user snapshots are checked once and checkpointed; each target
+    applies its own contract to the same rows, writes its accepted rows and its
+    rejects, and a row valid in one target is never cut to fit another. Each
+    write counts its own rows.
+    """
+    run_dir = new_run_dir(spark, "multi_store_sync")
+    relational, _ = open_store(spark, data_dir, os.path.join(run_dir, "relational"))
+    load = rl.load_users(read_feed(spark, data_dir), read_table(spark, data_dir, STORED_USERS), materialize=cut_lineage)
+    inserted, checked = Observation(), Observation()
+    relational.append("users", load.inserted.observe(inserted, F.count(F.lit(1)).alias("rows")))
+    bad = F.size(VIOLATIONS) > 0
+    counted = load.checked.observe(checked, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("rejected"))
+    counted.where(bad).write.mode("overwrite").parquet(os.path.join(run_dir, "rejects", "relational"))
+    total, written, rejected = checked.get["rows"], inserted.get["rows"], checked.get["rejected"]
+    counts = spark.createDataFrame([("relational", total, written, rejected, total - written - rejected)], COUNTS)
+    documents = write_users_as_documents(load.checked, os.path.join(run_dir, "document"), os.path.join(run_dir, "rejects", "document"))
+    pairs = write_users_as_pairs(load.checked, read_table(spark, data_dir, KV_STORE), os.path.join(run_dir, "keyvalue"))
+    return counts.unionByName(documents).unionByName(pairs)
 
 
 MULTI_STORE_SYNC_SQL = f"""

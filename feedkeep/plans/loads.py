@@ -11,15 +11,18 @@ it after a partial write inserts only the missing rows.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeep.functions import chars_without_trailing_spaces, utf8_bytes
 from feedkeep.model import LOAD_ORDER
 from feedkeep.operators import relational_load as rl
 from feedkeep.operators.checks import VIOLATIONS
 from feedkeep.plans.entities import COMMENTS_SQL, ISSUES_SQL, PAYLOADS_SQL, USER_CANDIDATES_SQL
+from feedkeep.sinks.batched_tables import BatchedTables
 from feedkeep.sinks.relational import RelationalStore
 from feedkeep.sources.tables import STORED_REPOSITORIES, STORED_USERS, read_feed, read_table
 from feedkeep.workspace import cut_lineage, new_run_dir
@@ -27,11 +30,14 @@ from feedkeep.workspace import cut_lineage, new_run_dir
 ORDER = [t.name for t in LOAD_ORDER]
 
 
-def open_store(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> tuple[RelationalStore, str]:
+def open_store(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, with_limits: bool = False
+) -> tuple[RelationalStore, str]:
     """A folder-backed relational store holding the stored Users and Repositories rows of ``data_dir``."""
     run_dir = run_dir or new_run_dir(spark, "relational")
     store = RelationalStore(
-        spark=spark, namespace=f"feedkeep_{uuid.uuid4().hex[:10]}", location=os.path.join(run_dir, "tables")
+        spark=spark, namespace=f"feedkeep_{uuid.uuid4().hex[:10]}", location=os.path.join(run_dir, "tables"),
+        with_limits=with_limits,
     )
     store.provision(LOAD_ORDER)
     store.seed("users", read_table(spark, data_dir, STORED_USERS))
@@ -138,6 +144,56 @@ def two_batch_users_load(
     return store.read("users")
 
 
+def relational_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of the five tables as declared, with how many rows fill it and its longest text.
+
+    The tables are created with the declared limits, so a load that let longer text
+    pass would fail. Lengths are measured as the limits are: bytes for TEXT,
+    characters without spaces at the end for VARCHAR.
+    """
+    store, run_dir = open_store(spark, data_dir, with_limits=True)
+    run_relational_load(read_feed(spark, data_dir), store, os.path.join(run_dir, "rejects"))
+    report = None
+    for table in LOAD_ORDER:
+        columns = []
+        for name in table.columns:
+            length = utf8_bytes(name) if name in table.byte_limits else chars_without_trailing_spaces(name)
+            limited = name in table.byte_limits or name in table.char_limits
+            columns.append(F.struct(
+                F.lit(name).alias("column_name"), F.lit(table.sql_type(name)).alias("sql_type"),
+                F.lit(name == table.key).alias("primary_key"), F.lit(name not in table.required).alias("nullable"),
+                F.lit(table.parent(name)).cast("string").alias("parent_table"), F.count(name).alias("filled"),
+                (F.max(length) if limited else F.lit(None)).cast("bigint").alias("longest"),
+            ))
+        found = store.read(table.name).agg(F.array(*columns).alias("columns")).select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+        report = found if report is None else report.unionByName(found)
+    return report
+
+
+WEEKS = ("2026-03-08T00:00:00Z", "2026-03-15T00:00:00Z", "2026-03-22T00:00:00Z")
+
+
+def incremental_relational_load(spark: SparkSession, data_dir: str, cuts: tuple[str, ...] = WEEKS, target: str | None = None) -> DataFrame:
+    """What each arrival batch of the feed did to each of the five tables, which keep their rows between batches.
+
+    ``cuts`` are the times that begin the second and later batches. With a ``target`` that
+    an earlier run left part-way, only the batches missing there are loaded.
+    """
+    feed = read_feed(spark, data_dir)
+    times = [F.to_timestamp(F.lit(c)) for c in cuts]
+    batches = []
+    for begin, end in zip([None, *times], [*times, None], strict=True):
+        arrived = F.lit(True) if begin is None else F.col("received_at") >= begin
+        batches.append(feed.where(arrived if end is None else arrived & (F.col("received_at") < end)))
+    stored = {"users": read_table(spark, data_dir, STORED_USERS), "repositories": read_table(spark, data_dir, STORED_REPOSITORIES)}
+    tables = BatchedTables(spark, target or new_run_dir(spark, "incremental"))
+    tables.start(stored)
+    for number, events in enumerate(batches, 1):
+        if number > tables.last_batch():
+            tables.load(events)
+    return tables.report()
+
+
 # ------------------------------------------------------------------ SQL statements of the results
 
 
@@ -218,6 +274,69 @@ SELECT 'payloads', count(*), count(*) FILTER (WHERE NOT len_bad AND NOT fk_bad),
        count(*) FILTER (WHERE len_bad OR fk_bad), 0 FROM p_chk
 """
 
+def _incremental_sql(cuts: tuple[str, ...] = WEEKS) -> str:
+    """The statement of one load for each arrival batch in turn, over the tables as the batch before left them."""
+    names = ["u_chk", "u_new", "users_table", "r_chk", "r_new", "repos_table", "i_chk", "i_ok", "c_chk", "c_ok", "p_chk", "p_ok", "batch_events"]
+    tables = {"users": ("u_chk", "users"), "repositories": ("r_chk", "repos"), "issues": ("i_chk", "issues"), "comments": ("c_chk", "comments"),
+              "payloads": ("p_chk", "payloads")}
+    ctes = ["users_0 AS (SELECT * FROM stored_users)", "repos_0 AS (SELECT * FROM stored_repositories)"]
+    ctes += [f"{t}_0 AS (SELECT CAST(NULL AS BIGINT) AS {t[:-1]}_id WHERE false)" for t in ("issues", "comments", "payloads")]
+    counts = []
+    times = [f"TIMESTAMPTZ '{c}'" for c in cuts]
+    for b, (begin, end) in enumerate(zip(["'-infinity'", *times], [*times, "'infinity'"], strict=True), 1):
+        one = _RELATIONAL_CTES.strip().removeprefix("WITH ").replace("activity_events", "batch_events")
+        one = one.replace("stored_users", f"users_{b - 1}").replace("stored_repositories", f"repos_{b - 1}")
+        for key, ok, kept in (("issue_id", "i_ok", "issues"), ("comment_id", "c_ok", "comments")):
+            one = one.replace(f"(SELECT {key} FROM {ok})", f"(SELECT {key} FROM {ok} UNION ALL SELECT {key} FROM {kept}_{b - 1})")
+        one = f"batch_events AS (SELECT * FROM activity_events WHERE received_at >= {begin} AND received_at < {end}), {one}"
+        one += f", users_{b} AS (SELECT * FROM users_table), repos_{b} AS (SELECT * FROM repos_table)"
+        for key, ok, kept in (("issue_id", "i_ok", "issues"), ("comment_id", "c_ok", "comments"), ("payload_id", "p_ok", "payloads")):
+            one += f", {kept}_{b} AS (SELECT {key} FROM {kept}_{b - 1} UNION SELECT {key} FROM {ok})"
+        for table, (checked, kept) in tables.items():
+            key = "repo_id" if table == "repositories" else f"{table[:-1]}_id"
+            bad = "nn_bad OR len_bad" if table in ("users", "repositories") else "len_bad OR fk_bad"
+            stored = f"{key} IN (SELECT {key} FROM {kept}_{b - 1})"
+            counts.append(
+                f"SELECT {b} AS batch, '{table}' AS table_name, count(*) AS candidates, count(*) FILTER (WHERE NOT ({bad}) AND NOT {stored}) AS inserted, "
+                f"count(*) FILTER (WHERE {bad}) AS rejected, count(*) FILTER (WHERE NOT ({bad}) AND {stored}) AS already_stored FROM {checked}_b{b}"
+            )
+        for name in names:
+            one = re.sub(rf"\b{name}\b", f"{name}_b{b}", one).replace(f"{name}_b{b} AS (", f"{name}_b{b} AS MATERIALIZED (")
+        ctes.append(one)
+    return "WITH " + ", ".join(ctes) + " " + " UNION ALL ".join(counts)
+
+
+INCREMENTAL_RELATIONAL_LOAD_SQL = _incremental_sql()
+
+
+def _column_report_sql() -> str:
+    """The declared columns are facts of the schema; their content is measured over the loaded tables."""
+    declared = {
+        "users": ("users_table", "user_id BIGINT, login VARCHAR(255), gravatar_id VARCHAR(255), url VARCHAR(255), avatar_url VARCHAR(255)"),
+        "repositories": ("repos_table", "repo_id BIGINT, name VARCHAR(255), url VARCHAR(255)"),
+        "issues": ("i_ok", "issue_id BIGINT, issue_number INT, title VARCHAR(255), body TEXT, state VARCHAR(20), locked BOOLEAN, "
+                   "html_url VARCHAR(255), comments_count INT, created_at TIMESTAMP, updated_at TIMESTAMP, closed_at TIMESTAMP, "
+                   "user_id BIGINT>users, repo_id BIGINT>repositories"),
+        "comments": ("c_ok", "comment_id BIGINT, issue_id BIGINT>issues, user_id BIGINT>users, body TEXT, created_at TIMESTAMP, updated_at TIMESTAMP"),
+        "payloads": ("p_ok", "payload_id BIGINT, action VARCHAR(50), issue_id BIGINT>issues, comment_id BIGINT>comments"),
+    }
+    required = {("users", "login"), ("repositories", "name"), ("repositories", "url")}
+    parts = []
+    for table, (relation, columns) in declared.items():
+        for i, column in enumerate(columns.split(", ")):
+            name, sql_type = column.split(" ")
+            sql_type, _, parent = sql_type.partition(">")
+            length = {"V": f"max(length(rtrim({name})))", "TEXT": f"max(strlen({name}))"}.get(sql_type if sql_type == "TEXT" else sql_type[0], "NULL")
+            nullable = i > 0 and (table, name) not in required
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{sql_type}' AS sql_type, {i == 0} AS primary_key, {nullable} AS nullable, "
+                f"{repr(parent) if parent else 'NULL'} AS parent_table, count({name}) AS filled, CAST({length} AS BIGINT) AS longest FROM {relation}"
+            )
+    return _RELATIONAL_CTES + " UNION ALL ".join(parts)
+
+
+RELATIONAL_COLUMN_REPORT_SQL = _column_report_sql()
+
 REJECT_REPORT_SQL = _RELATIONAL_CTES + """
 SELECT * FROM (
   SELECT 'users' AS table_name, 'not_null' AS rule, count(*) FILTER (WHERE nn_bad) AS rows FROM u_chk

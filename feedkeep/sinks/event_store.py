@@ -68,10 +68,8 @@ def ingest_lines(lines: DataFrame, target: str) -> DataFrame:
         first = latest_per_key(events, "event_id", [F.col("file_name").asc(), F.col("line_no").asc()])
         stored = read_batches(spark, target, EVENTS, last)
         if stored is not None:
-            # Copies of an event carry its time, so only ids from the times at hand can repeat.
-            span = events.agg(F.min("created_at"), F.max("created_at")).first()
-            near = F.col("created_at").isNull() | F.col("created_at").between(F.lit(span[0]), F.lit(span[1]))
-            first = first.join(stored.where(near).select("event_id"), "event_id", "left_anti")
+            # A copy may come with another time or none, so every stored id counts; only that column is read.
+            first = first.join(stored.select("event_id"), "event_id", "left_anti")
         write(first, EVENTS)
         malformed = raw_events.rows_with_status(classified, raw_events.STATUS_MALFORMED)
         write(malformed.select("file_name", "line_no", "raw", "reason"), QUARANTINE)

@@ -3,7 +3,8 @@
 Two back ends share one interface:
 
 * a catalog namespace whose tables are Parquet folders under ``location``
-  (what runs here, and on any Spark cluster with shared storage);
+  (what runs here, and on any Spark cluster with shared storage); ``with_limits``
+  gives their text columns the declared limits, which Spark enforces on insert;
 * a JDBC database (MySQL or any other), through Spark's JDBC source with
   the caller's URL, driver and credentials.
 
@@ -35,6 +36,7 @@ class RelationalStore:
     location: str | None = None
     jdbc: dict[str, str] | None = None
     write_batch_size: int = 10_000
+    with_limits: bool = False
     specs: dict[str, TableSpec] = field(default_factory=dict)
 
     # ------------------------------------------------------------ provisioning
@@ -46,14 +48,15 @@ class RelationalStore:
         if self.jdbc is not None:
             for spec in specs:
                 if not self.table_exists(spec.name):
-                    empty = self.spark.createDataFrame([], spec.schema)
-                    self._jdbc_writer(empty, spec.name).mode("append").save()
+                    empty = self.spark.createDataFrame([], spec.jdbc_schema())
+                    types = spec.jdbc_column_types()
+                    self._jdbc_writer(empty, spec.name).option("createTableColumnTypes", types).mode("append").save()
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespace)}")
         for spec in specs:
             path = os.path.join(self.location, spec.name)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) "
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl(self.with_limits)}) "
                 f"USING parquet LOCATION '{path}'"
             )
 

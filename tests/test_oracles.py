@@ -45,6 +45,8 @@ CASES = [
     ("load_payloads_table", loads.load_payloads_table, loads.LOAD_PAYLOADS_TABLE_SQL),
     ("load_relational_store", loads.load_relational_store, loads.LOAD_RELATIONAL_STORE_SQL),
     ("reject_report", loads.reject_report, loads.REJECT_REPORT_SQL),
+    ("relational_column_report", loads.relational_column_report, loads.RELATIONAL_COLUMN_REPORT_SQL),
+    ("incremental_relational_load", loads.incremental_relational_load, loads.INCREMENTAL_RELATIONAL_LOAD_SQL),
     ("two_batch_users_load", loads.two_batch_users_load, loads.TWO_BATCH_USERS_LOAD_SQL),
     ("check_not_null", quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
     ("check_length", quality.check_length, quality.CHECK_LENGTH_SQL),
