@@ -365,16 +365,13 @@ WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids delivered more than once, with the number of rows and whether all rows are equal."""
     feed = read_feed(spark, data_dir)
-    whole_row = F.struct(*[F.col(c) for c in feed.columns])
-    versions = feed.groupBy(event_number("event_id").alias("event_id"), whole_row.alias("row")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_event = versions.groupBy("event_id").agg(
-        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
-    )
-    return per_event.where(F.col("copies") > 1).select(
-        "event_id", "copies", (F.col("versions") == 1).alias("identical")
+    # JSON keeps null, absent and empty apart, which a hash of the columns themselves does not.
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    row = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in feed.columns]), exact))
+    per_event = feed.select(event_number("event_id").alias("event_id"), row.alias("row")).groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("copies"), (F.min("row") == F.max("row")).alias("identical")
     )
+    return per_event.where(F.col("copies") > 1)
 
 
 DUPLICATE_EVENT_REPORT_SQL = """

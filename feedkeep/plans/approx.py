@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedkeep.functions import event_number, utc_date
 from feedkeep.operators import extract as ex
+from feedkeep.operators.latest import latest_per_key
 from feedkeep.sources.tables import read_feed
 
 HLL_LG_K = 14
@@ -56,8 +57,8 @@ FROM activity_events WHERE actor.id IS NOT NULL GROUP BY 1
 
 def approx_comment_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles 0.5, 0.9 and 0.99 of comment body length in characters (rank error under 1%)."""
-    comments = ex.extract_comments(read_feed(spark, data_dir)).where(F.col("body").isNotNull())
-    lengths = comments.select(F.char_length("body").cast("bigint").alias("n"))
+    snapshots = ex.comment_snapshots(read_feed(spark, data_dir)).withColumn("n", F.char_length("body").cast("bigint")).drop("body")
+    lengths = latest_per_key(snapshots, "comment_id", ex.newest_first()).where("n IS NOT NULL").select("n")
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     values = lengths.agg(F.percentile_approx("n", list(QUANTILES), QUANTILE_ACCURACY).alias("v"))
     return values.select(F.arrays_zip(qs.alias("quantile"), F.col("v").alias("length_chars")).alias("z")).select(

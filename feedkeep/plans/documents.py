@@ -42,25 +42,25 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_documents(read_table(spark, data_dir, USER_DOCUMENTS))
 
 
+def _listed(validated: DataFrame, fields: str) -> DataFrame:
+    """One row per listed field. A plain ``explode`` would have Spark test the list first, and parse each document again for it."""
+    return validated.select("doc_seq", F.explode_outer(fields).alias("field")).where("field IS NOT NULL")
+
+
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submitted documents that are not one JSON object ('$') or lack user_id or login."""
-    return _validated(spark, data_dir).select("doc_seq", F.explode("missing").alias("field"))
+    return _listed(_validated(spark, data_dir), "missing")
 
 
 def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present fields of submitted documents whose JSON type the collection does not allow."""
-    return _validated(spark, data_dir).select("doc_seq", F.explode("mistyped").alias("field"))
-
-
-def _indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _validated(spark, data_dir).where("valid")
-    return unique_index(valid)
+    return _listed(_validated(spark, data_dir), "mistyped")
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid documents whose user_id an earlier valid document already holds."""
-    indexed = _indexed(spark, data_dir)
-    return indexed.where(F.col("doc_seq") > F.col("holder")).select(
+    keys = cut_lineage(_validated(spark, data_dir).select("doc_seq", "user_id", "valid")).where("valid")
+    return unique_index(keys).where(F.col("doc_seq") > F.col("holder")).select(
         "doc_seq", "user_id", F.col("holder").alias("holder_doc_seq")
     )
 

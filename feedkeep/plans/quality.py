@@ -16,6 +16,7 @@ from feedkeep.functions import event_number
 from feedkeep.model import COMMENTS, INT32_MAX, INT32_MIN, ISSUES, PAYLOADS, REPOSITORIES, USERS, TableSpec
 from feedkeep.operators import extract as ex
 from feedkeep.operators.checks import null_columns, over_limit_columns
+from feedkeep.operators.latest import latest_per_key
 from feedkeep.plans.entities import (
     COMMENTS_SQL,
     EXTRACT_REPOSITORIES_SQL,
@@ -64,28 +65,27 @@ UNION SELECT event_id, 'repo', 'url' FROM e WHERE repo IS NOT NULL AND repo.url
 """
 
 
-def _entity_rows(feed: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
-    return [
-        (USERS, ex.extract_users(feed, include_authors=True)),
-        (REPOSITORIES, ex.extract_repositories(feed)),
-        (ISSUES, ex.extract_issues(feed)),
-        (COMMENTS, ex.extract_comments(feed)),
-        (PAYLOADS, ex.extract_payloads(feed)),
-    ]
+def _newest_over_limit(snapshots: DataFrame, spec: TableSpec, order: list[Column]) -> DataFrame:
+    """The columns over their limit in the newest snapshot of each key. Texts are measured first, so none is shuffled."""
+    measured = snapshots.select(spec.key, *[c for c in snapshots.columns if c.startswith("__")], over_limit_columns(spec).alias("over"))
+    return latest_per_key(measured, spec.key, order)
 
 
 def check_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity rows with text over the relational column limits, one row per column."""
     feed = read_feed(spark, data_dir)
-    frames = [
-        rows.select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(spec.key).alias("row_key"),
-            F.explode(over_limit_columns(spec)).alias("column_name"),
-        )
-        for spec, rows in _entity_rows(feed)
+    newest = ex.newest_first()
+    measured = [
+        (USERS, _newest_over_limit(ex.user_candidates(feed, include_authors=True), USERS, [*newest, F.col(ex.ROLE).asc()])),
+        (REPOSITORIES, _newest_over_limit(ex.repository_candidates(feed), REPOSITORIES, newest)),
+        (ISSUES, _newest_over_limit(ex.issue_snapshots(feed), ISSUES, newest)),
+        (COMMENTS, _newest_over_limit(ex.comment_snapshots(feed), COMMENTS, newest)),
+        (PAYLOADS, ex.extract_payloads(feed).withColumn("over", over_limit_columns(PAYLOADS))),
     ]
-    return _union(frames)
+    return _union([
+        rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), F.explode("over").alias("column_name"))
+        for spec, rows in measured
+    ])
 
 
 def _over(col: str, n: int) -> str:
@@ -110,26 +110,26 @@ UNION ALL SELECT 'payloads', payload_id, 'action' FROM p WHERE {_over("action",
 """
 
 
-def _orphans(child: DataFrame, child_table: str, key: str, fk: str, parents: DataFrame, parent_key: str) -> DataFrame:
-    rows = child.where(F.col(fk).isNotNull()).select(F.col(key).alias("child_key"), F.col(fk).alias("fk_value"))
-    keys = parents.select(F.col(parent_key).alias("fk_value")).distinct()
-    missing = rows.join(keys, "fk_value", "left_anti")
-    return missing.select(
-        F.lit(child_table).alias("child_table"), "child_key", F.lit(fk).alias("fk_column"), "fk_value"
-    )
+def _references(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per non-NULL foreign key of each row, with the table it refers to."""
+    keys = [F.struct(F.lit(fk.column).alias("fk_column"), F.lit(fk.parent).alias("parent"), F.col(fk.column).alias("fk_value")) for fk in spec.foreign_keys]
+    listed = rows.select(F.lit(spec.name).alias("child_table"), F.col(spec.key).alias("child_key"), F.inline(F.array(*keys)))
+    return listed.where("fk_value IS NOT NULL")
+
+
+def _stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, repositories = (read_table(spark, data_dir, name) for name in (STORED_USERS, STORED_REPOSITORIES))
+    return _union([
+        users.select(F.lit("users").alias("parent"), F.col("user_id").alias("fk_value")),
+        repositories.select(F.lit("repositories").alias("parent"), F.col("repo_id").alias("fk_value")),
+    ])
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issues whose non-NULL author or repository key has no stored parent row."""
-    feed = read_feed(spark, data_dir)
-    issues = ex.extract_issues(feed)
-    users = read_table(spark, data_dir, STORED_USERS)
-    repos = read_table(spark, data_dir, STORED_REPOSITORIES)
-    found = _union([
-        _orphans(issues, "issues", "issue_id", "user_id", users, "user_id"),
-        _orphans(issues, "issues", "issue_id", "repo_id", repos, "repo_id"),
-    ])
-    return found.select(F.col("child_key").alias("issue_id"), "fk_column", "fk_value")
+    references = _references(ex.extract_issues(read_feed(spark, data_dir)), ISSUES)
+    orphans = references.join(_stored_keys(spark, data_dir), ["parent", "fk_value"], "left_anti")
+    return orphans.select(F.col("child_key").alias("issue_id"), "fk_column", "fk_value")
 
 
 CHECK_FOREIGN_KEYS_SQL = f"""
@@ -143,21 +143,21 @@ WHERE repo_id IS NOT NULL AND repo_id NOT IN (SELECT repo_id FROM stored_reposit
 
 
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Child rows of all six declared foreign keys whose non-NULL key has no parent."""
+    """Child rows of all six declared foreign keys whose non-NULL key has no parent.
+
+    Each child table is read once for all of its keys, and the feed once for the
+    keys of issues and comments; a single join finds the misses.
+    """
     feed = read_feed(spark, data_dir)
-    issues = ex.extract_issues(feed)
-    comments = ex.extract_comments(feed)
-    payloads = ex.extract_payloads(feed)
-    users = read_table(spark, data_dir, STORED_USERS)
-    repos = read_table(spark, data_dir, STORED_REPOSITORIES)
-    return _union([
-        _orphans(issues, "issues", "issue_id", "user_id", users, "user_id"),
-        _orphans(issues, "issues", "issue_id", "repo_id", repos, "repo_id"),
-        _orphans(comments, "comments", "comment_id", "issue_id", issues, "issue_id"),
-        _orphans(comments, "comments", "comment_id", "user_id", users, "user_id"),
-        _orphans(payloads, "payloads", "payload_id", "issue_id", issues, "issue_id"),
-        _orphans(payloads, "payloads", "payload_id", "comment_id", comments, "comment_id"),
+    references = _union([
+        _references(ex.extract_issues(feed), ISSUES), _references(ex.extract_comments(feed), COMMENTS), _references(ex.extract_payloads(feed), PAYLOADS),
     ])
+    found = F.array(
+        F.struct(F.lit("issues").alias("parent"), F.col("payload.issue.id").alias("fk_value")),
+        F.struct(F.lit("comments").alias("parent"), F.col("payload.comment.id").alias("fk_value")),
+    )
+    parents = feed.select(F.inline(found)).distinct().unionByName(_stored_keys(spark, data_dir))
+    return references.join(parents, ["parent", "fk_value"], "left_anti").select("child_table", "child_key", "fk_column", "fk_value")
 
 
 ORPHAN_REPORT_SQL = f"""

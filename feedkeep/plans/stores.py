@@ -16,8 +16,8 @@ from feedkeep.sinks.documents import DocumentStore
 from feedkeep.workspace import path_exists
 from feedkeep.sinks.keyvalue import KeyValueStore
 from feedkeep.sinks.relational import RelationalStore
-from feedkeep.sources.jdbc import sliced_read
-from feedkeep.sources.tables import REQUIRED_OBJECTS, STORED_USERS, read_feed, read_table, table_path
+from feedkeep.sources.jdbc import slice_report, sliced_read
+from feedkeep.sources.tables import REQUIRED_OBJECTS, STORED_REPOSITORIES, STORED_USERS, read_feed, read_table, table_path
 from feedkeep.workspace import new_run_dir
 
 _TABLE_NAME = re.compile(r"^[a-z0-9_]+$")
@@ -72,6 +72,13 @@ def relational_table_read(spark: SparkSession, data_dir: str, slices: int = 4) -
     return users
 
 
+def relational_read_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key ranges in which Users and Repositories are read in parallel, and the rows of each."""
+    users = slice_report(read_table(spark, data_dir, STORED_USERS), "user_id").withColumn("table_name", F.lit("users"))
+    repositories = slice_report(read_table(spark, data_dir, STORED_REPOSITORIES), "repo_id").withColumn("table_name", F.lit("repositories"))
+    return users.unionByName(repositories).select("table_name", "slice", "lower_key", "upper_key", "row_count")
+
+
 def provision_targets(spark: SparkSession, root: str) -> tuple[RelationalStore, DocumentStore, KeyValueStore]:
     """Create the database and the five tables, the Users collection with its validator and
     unique index, and the key-value target, each only when absent."""

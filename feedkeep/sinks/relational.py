@@ -65,12 +65,13 @@ class RelationalStore:
 
     def table_exists(self, table: str) -> bool:
         if self.jdbc is not None:
+            reader = self.spark.read.format("jdbc").options(**self.jdbc)
             try:
-                self.spark.read.format("jdbc").options(**self.jdbc).option(
-                    "query", f"SELECT 1 AS one FROM {table} WHERE 1 = 0"
-                ).load().schema
+                reader.option("query", f"SELECT 1 AS one FROM {table} WHERE 1 = 0").load()
                 return True
             except Exception:
+                # A database that cannot be reached fails here as well, and does not pass for one without the table.
+                reader.option("query", "SELECT 1 AS one").load()
                 return False
         return self.spark.catalog.tableExists(table, self.namespace)
 

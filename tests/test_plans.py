@@ -43,3 +43,19 @@ def test_no_python_evaluation(spark, small_dir, job):
     plan = _physical(job(spark, small_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan, (job.__name__, node)
+
+
+@pytest.mark.parametrize("job", [documents.check_required_fields, documents.check_field_types, raw.schema_drift_report])
+def test_documents_are_parsed_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("parseJson") == 1, plan
+
+
+@pytest.mark.parametrize("job", [quality.check_length, approx.approx_comment_length_quantiles])
+def test_texts_are_measured_before_the_shuffle(spark, small_dir, job):
+    lines = _physical(job(spark, small_dir)).split("\n")
+    below = [lines[i + 1 :] for i, line in enumerate(lines) if "Exchange hashpartitioning(comment_id" in line]
+    assert below
+    for rest in below:
+        first = next(line for line in rest if "Project" in line)
+        assert "length(" in first and ".comment.body AS body" not in first, first

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 
-from feedkeep.plans import stores
 from feedkeep.model import LOAD_ORDER
+from feedkeep.plans import stores
+from feedkeep.sources.jdbc import slice_report
 
 
 def test_table_audit_counts_and_normalizes(spark, small_dir):
@@ -66,3 +68,13 @@ def test_relational_read_slices_keep_every_row(spark):
     for n in (1, 2, 3, 7):
         got = sorted((r.user_id if r.user_id is not None else -99, r.login) for r in sliced_read(df, "user_id", n).collect())
         assert got == sorted((r[0] if r[0] is not None else -99, r[1]) for r in rows)
+
+
+@pytest.mark.parametrize("ids", [[], [5], [3, 9, 10], list(range(8)), [i**4 for i in range(1000)], [2**40 + i for i in range(9999)] + [1]])
+def test_slices_hold_similar_numbers_of_rows(spark, ids):
+    rows = slice_report(spark.createDataFrame([(i,) for i in ids], "id long"), "id").orderBy("slice").collect()
+    assert len(rows) == max(1, min(8, len(ids)))
+    assert [r.lower_key for r in rows] == [None, *[r.upper_key for r in rows[:-1]]] and rows[-1].upper_key is None
+    counts = [sum((r.lower_key is None or i >= r.lower_key) and (r.upper_key is None or i < r.upper_key) for i in ids) for r in rows]
+    assert [r.row_count for r in rows] == counts and sum(counts) == len(ids)
+    assert all(abs(c - len(ids) / len(rows)) <= max(1, 0.02 * len(ids)) for c in counts)
