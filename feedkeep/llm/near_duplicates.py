@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from feedkeep.llm.frames import map_texts, without
 from feedkeep.llm.stars import star_components
+from feedkeep.llm.storage import written
 from feedkeep.llm.text import mixed, shingle_sets
 from feedkeep.sources.tables import read_table
 from feedkeep.workspace import cut_lineage
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, words: int = WORDS)
     tiles = clustered.groupBy("root").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_DOCUMENTS)).alias("tiles")
     )
-    placed = clustered.join(tiles, "root").select("node", "root", "tiles", F.pmod(F.xxhash64("node"), "tiles").alias("tile"))
+    placed = written(clustered.join(tiles, "root").select("node", "root", "tiles", F.pmod(F.xxhash64("node"), "tiles").alias("tile")))
     pairs = (
         texts.join(placed, F.col("doc_id") == F.col("node"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))

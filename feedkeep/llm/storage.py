@@ -1,10 +1,16 @@
-"""Files in shared storage, opened by tasks through the path's own file system."""
+"""Files in shared storage: opened by tasks through the path's own file system, or written as tables of known size."""
 
 from __future__ import annotations
 
 import re
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedkeep.workspace import new_run_dir
+
+BROADCAST_BYTES = 32 << 20
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -12,3 +18,16 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     uri = re.sub(r"^s3[an]:", "s3:", uri)
     uri = re.sub(r"^file:/+", "/", uri)
     return fs.FileSystem.from_uri(uri)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared run folder.
+
+    Unlike a checkpoint, Spark knows the size of such a table. A join then sends it to all
+    tasks if it has at most ``BROADCAST_BYTES``; a larger one is shuffled like any other.
+    """
+    path = new_run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table

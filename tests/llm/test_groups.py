@@ -102,6 +102,15 @@ def test_short_lines_and_long_ones_recur(spark, corpus):
     assert [r.text for r in rows] == [text + "\n" * (i == 9) for i, text in enumerate(rest)]
 
 
+def test_rows_of_different_numbers_stay(spark, corpus):
+    rng = np.random.default_rng(11)
+    own = lambda n: " ".join(rng.integers(0, 10**6, n).astype(str)).translate(str.maketrans("0123456789", "abcdefghij"))
+    # Made-up tables: every text has rows of its own numbers, some with a unit, and one row that all share.
+    rows = ["\n".join([own(30), *(" ".join(rng.integers(0, 10**4, n).astype(str)) for n in (4, 5, 12, 25)), f"{i * 7}.5 12,{i} {i}% kg"]) for i in range(30)]
+    found = line_templates.clean_documents(spark, corpus([f"{r}\n1 2 3 4 5" for r in rows])).orderBy("doc_id").collect()
+    assert [r.text for r in found] == rows
+
+
 def test_passages_inside_longer_lines_go(spark, corpus):
     rng = np.random.default_rng(10)
     own = lambda n: " ".join(rng.integers(0, 10**6, n).astype(str)).translate(str.maketrans("0123456789", "abcdefghij")) + "."
