@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeep.workspace import new_run_dir
@@ -20,6 +21,16 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
+def free_storage(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that no DataFrame refers to any more.
+
+    Spark does so when the driver's JVM collects garbage, which a driver with little to do puts off
+    for up to half an hour, while the files of finished steps fill the disks of all executors.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df`` as a table in the shared run folder.
 
@@ -28,6 +39,7 @@ def written(df: DataFrame) -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, "table")
     df.write.parquet(path)
+    free_storage(df.sparkSession)
     table = df.sparkSession.read.parquet(path)
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
