@@ -2,7 +2,8 @@
 
 Each stage works on what the one before it kept. Stages are written as Parquet
 tables in the shared run folder and read again, so that a stage never repeats
-the work of earlier ones and a lost executor costs part of one stage.
+the work of earlier ones and a lost executor costs part of one stage. A stage first
+frees the disk that the shuffles of the one before it still hold.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from feedkeep.llm.mixing import repeat_documents
 from feedkeep.llm.near_duplicates import keep_one_of_each
 from feedkeep.llm.packing import TOKENIZER, pack
 from feedkeep.llm.quality_classifier import keep_good
+from feedkeep.llm.storage import free_storage
 from feedkeep.llm.tokens import tokenizer_path
 from feedkeep.sources.tables import read_table
 from feedkeep.workspace import new_run_dir
@@ -26,21 +28,25 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without lines that recur across the corpus."""
+    free_storage(spark)
     return drop_recurring_lines(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    free_storage(spark)
     return keep_one_of_each(docs)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights."""
+    free_storage(spark)
     return repeat_documents(docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of the documents, placed in training sequences of equal length."""
+    free_storage(spark)
     return pack(docs, tokenizer_path(TOKENIZER))
 
 
