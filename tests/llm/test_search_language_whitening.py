@@ -48,9 +48,31 @@ def searched(spark, folder):
     return sorted(map(tuple, rows.collect()))
 
 
-@pytest.mark.parametrize("leaf", [2, 64])
-def test_search_equals_a_plain_program(spark, corpus, odd_texts, monkeypatch, leaf):
-    monkeypatch.setattr(lexical_search.BallTree.__init__, "__defaults__", (leaf,))
+@pytest.mark.parametrize("leaf", [1, 5, 64])
+def test_trees_find_the_best_rows_and_skip_others(leaf):
+    rng = np.random.default_rng(6)
+    best, names = np.zeros((2, 12, 7), np.int64)
+    queries = rng.integers(0, 9, (12, 40)) * (rng.random((12, 40)) < 0.2)
+    rows, scored = [], []
+    for tree_number in range(3):
+        # Rows of a few kinds that differ little, and many copies, so that scores tie.
+        kinds = rng.integers(1, 900, (9, 40)) * (rng.random((9, 40)) < 0.3)
+        dense = (kinds[rng.integers(0, 9, 400)] + (rng.random((400, 40)) < 0.02))[rng.integers(0, 400, 500)]
+        dense[:, 0] += 1
+        ids = rng.permutation(500) + 1000 * tree_number
+        where, terms = np.nonzero(dense)
+        tree = lexical_search.BallTree(np.searchsorted(where, np.arange(501)), terms.astype(np.int32), dense[where, terms], 40, leaf)
+        score = tree._score
+        tree._score = lambda queries, who, found, *rest: (scored.append(len(who) * len(found)), score(queries, who, found, *rest))
+        tree.search(queries, ids, best, names)
+        rows += zip(ids.tolist(), dense, strict=True)
+    for query, scores, found in zip(queries, best, names, strict=True):
+        want = sorted((-int(query @ row), i) for i, row in rows if query @ row > 0)[:7]
+        assert [(-s, i) for s, i in zip(scores.tolist(), found.tolist(), strict=True) if s] == want
+    assert sum(scored) < 12 * 1500 * (0.9 if leaf < 64 else 1.01)
+
+
+def test_search_equals_a_plain_program(spark, corpus, odd_texts):
     rng = np.random.default_rng(3)
     words = np.array([f"w{i}é" if i % 5 == 0 else f"W{i}" for i in range(400)])
     texts = odd_texts + invented(rng, words, 300, 80)
