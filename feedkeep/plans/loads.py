@@ -209,7 +209,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC
 WHERE rn = 1"""
 
 
-_RELATIONAL_CTES = f"""
+RELATIONAL_CTES = f"""
 WITH u_chk AS ({_users_sql("SELECT * FROM activity_events")}),
 u_new AS (SELECT user_id, login, gravatar_id, url, avatar_url FROM u_chk
           WHERE NOT nn_bad AND NOT len_bad AND user_id NOT IN (SELECT user_id FROM stored_users)),
@@ -245,13 +245,13 @@ p_chk AS (
 p_ok AS (SELECT * EXCLUDE (nn_bad, len_bad, fk_bad) FROM p_chk WHERE NOT len_bad AND NOT fk_bad)
 """
 
-LOAD_USERS_TABLE_SQL = _RELATIONAL_CTES + "SELECT * FROM users_table"
-LOAD_REPOSITORIES_TABLE_SQL = _RELATIONAL_CTES + "SELECT * FROM repos_table"
-LOAD_ISSUES_TABLE_SQL = _RELATIONAL_CTES + "SELECT * FROM i_ok"
-LOAD_COMMENTS_TABLE_SQL = _RELATIONAL_CTES + "SELECT * FROM c_ok"
-LOAD_PAYLOADS_TABLE_SQL = _RELATIONAL_CTES + "SELECT * FROM p_ok"
+LOAD_USERS_TABLE_SQL = RELATIONAL_CTES + "SELECT * FROM users_table"
+LOAD_REPOSITORIES_TABLE_SQL = RELATIONAL_CTES + "SELECT * FROM repos_table"
+LOAD_ISSUES_TABLE_SQL = RELATIONAL_CTES + "SELECT * FROM i_ok"
+LOAD_COMMENTS_TABLE_SQL = RELATIONAL_CTES + "SELECT * FROM c_ok"
+LOAD_PAYLOADS_TABLE_SQL = RELATIONAL_CTES + "SELECT * FROM p_ok"
 
-LOAD_RELATIONAL_STORE_SQL = _RELATIONAL_CTES + """
+LOAD_RELATIONAL_STORE_SQL = RELATIONAL_CTES + """
 SELECT 'users' AS table_name, count(*) AS candidates,
        count(*) FILTER (WHERE NOT nn_bad AND NOT len_bad AND user_id NOT IN (SELECT user_id FROM stored_users)) AS inserted,
        count(*) FILTER (WHERE nn_bad OR len_bad) AS rejected,
@@ -284,7 +284,7 @@ def _incremental_sql(cuts: tuple[str, ...] = WEEKS) -> str:
     counts = []
     times = [f"TIMESTAMPTZ '{c}'" for c in cuts]
     for b, (begin, end) in enumerate(zip(["'-infinity'", *times], [*times, "'infinity'"], strict=True), 1):
-        one = _RELATIONAL_CTES.strip().removeprefix("WITH ").replace("activity_events", "batch_events")
+        one = RELATIONAL_CTES.strip().removeprefix("WITH ").replace("activity_events", "batch_events")
         one = one.replace("stored_users", f"users_{b - 1}").replace("stored_repositories", f"repos_{b - 1}")
         for key, ok, kept in (("issue_id", "i_ok", "issues"), ("comment_id", "c_ok", "comments")):
             one = one.replace(f"(SELECT {key} FROM {ok})", f"(SELECT {key} FROM {ok} UNION ALL SELECT {key} FROM {kept}_{b - 1})")
@@ -332,12 +332,12 @@ def _column_report_sql() -> str:
                 f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{sql_type}' AS sql_type, {i == 0} AS primary_key, {nullable} AS nullable, "
                 f"{repr(parent) if parent else 'NULL'} AS parent_table, count({name}) AS filled, CAST({length} AS BIGINT) AS longest FROM {relation}"
             )
-    return _RELATIONAL_CTES + " UNION ALL ".join(parts)
+    return RELATIONAL_CTES + " UNION ALL ".join(parts)
 
 
 RELATIONAL_COLUMN_REPORT_SQL = _column_report_sql()
 
-REJECT_REPORT_SQL = _RELATIONAL_CTES + """
+REJECT_REPORT_SQL = RELATIONAL_CTES + """
 SELECT * FROM (
   SELECT 'users' AS table_name, 'not_null' AS rule, count(*) FILTER (WHERE nn_bad) AS rows FROM u_chk
   UNION ALL SELECT 'users', 'length', count(*) FILTER (WHERE len_bad) FROM u_chk

@@ -43,13 +43,13 @@ class DocumentStore:
             os.path.join(self.path(collection), META)
         )
 
-    def write(self, collection: str, docs: DataFrame) -> None:
-        """Append documents, keeping null fields."""
-        writer = docs.write.mode("append").option("ignoreNullFields", "false")
+    def write(self, collection: str, docs: DataFrame, replace: bool = False) -> None:
+        """Append documents, or replace all that the collection holds, keeping null fields."""
+        writer = docs.write.mode("overwrite" if replace else "append").option("ignoreNullFields", "false").options(**self.options)
         if self.fmt == "json":
             writer.json(os.path.join(self.path(collection), "docs"))
         else:
-            writer.format(self.fmt).options(**self.options).save()
+            writer.format(self.fmt).save()
 
     def read(self, collection: str, schema: T.StructType) -> DataFrame:
         """The collection with an explicit schema (filters on it reach the JSON scan)."""
@@ -58,7 +58,7 @@ class DocumentStore:
         docs = os.path.join(self.path(collection), "docs")
         if not path_exists(self.spark, docs):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(docs)
+        return self.spark.read.options(**self.options).schema(schema).json(docs)
 
     def count(self, collection: str, schema: T.StructType) -> int:
         return self.read(collection, schema).count()

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -29,6 +30,10 @@ def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -39,6 +44,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
     if v is pd.NaT:

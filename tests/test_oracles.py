@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedkeep.plans import activity, documents, entities, followup, history, keyvalue, loads, quality, stores
+from feedkeep.plans import activity, documents, entities, followup, history, issues, keyvalue, loads, quality, refresh, stores
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -74,6 +74,9 @@ CASES = [
     ("stale_stored_rows", followup.stale_stored_rows, followup.STALE_STORED_ROWS_SQL),
     ("repo_rename_impact", followup.repo_rename_impact, followup.REPO_RENAME_IMPACT_SQL),
     ("issue_activity_timeline", followup.issue_activity_timeline, followup.ISSUE_ACTIVITY_TIMELINE_SQL),
+    ("refresh_stores", refresh.refresh_stores, refresh.REFRESH_STORES_SQL),
+    ("issue_documents", issues.issue_documents, issues.ISSUE_DOCUMENTS_SQL),
+    ("open_issue_backlog", issues.open_issue_backlog, issues.OPEN_ISSUE_BACKLOG_SQL),
 ]
 
 # Jobs whose result may be empty on a given table set.
