@@ -69,21 +69,25 @@ class VantageTree:
         return top, [(float(away[o[0]]), float(away[o[-1]]), self._grow(rest[o])) for o in (order[:half], order[half:])]
 
     def search(self, queries: np.ndarray, count: int, relax: float = 1.0) -> np.ndarray:
-        """Row numbers of the ``count`` vectors of the largest inner product with each query, -1 where there are fewer."""
+        """Row numbers of the ``count`` vectors of the largest inner product with each query, -1 where there are fewer.
+
+        Of equal products the smaller row numbers are taken.
+        """
         queries = queries.astype(np.float64)
         n = len(queries)
         rows, best = np.full((n, count), -1), np.full((n, count), -np.inf)
         reach = np.einsum("ij,ij->i", queries, queries) + self.longest
         home = np.zeros(n, np.int64)
+        rounding = 1e-6 * np.sqrt(reach)
 
         def offer(who: np.ndarray, points: np.ndarray) -> None:
             scores = queries[who] @ self.vectors[points].T
-            better = scores.max(axis=1, initial=-np.inf) > best[who, -1]
+            better = scores.max(axis=1, initial=-np.inf) >= best[who, -1]
             who, scores = who[better], scores[better]
             if len(who):
                 scores = np.concatenate((best[who], scores), axis=1)
                 found = np.concatenate((rows[who], np.broadcast_to(points, (len(who), len(points)))), axis=1)
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+                order = np.lexsort((found, -scores), axis=1)[:, :count]
                 best[who], rows[who] = np.take_along_axis(scores, order, 1), np.take_along_axis(found, order, 1)
 
         def distance(who: np.ndarray, top: int) -> np.ndarray:
@@ -110,7 +114,7 @@ class VantageTree:
             for nearest, farthest, below in node[1]:
                 bound = np.maximum(away - farthest, nearest - away)
                 within = np.sqrt(np.maximum(reach[who] - 2 * best[who, -1], 0))
-                some = who[bound * relax <= within]
+                some = who[bound * relax <= within + rounding[who]]
                 if len(some):
                     visit(below, some)
 
@@ -142,14 +146,17 @@ def _search_shard(count: int, relax: float):
                     alike = np.unique(np.ascontiguousarray(vectors).view(f"V{4 * row['size']}").ravel(), return_inverse=True)[1]
                     order = np.lexsort((ids, alike))
                     begins = np.flatnonzero(np.diff(alike[order], prepend=-1))
-                    held = (row["size"], row["part"]), VantageTree(vectors[order[begins]]), ids[order], np.append(begins, len(order))
-                _, tree, ids, begins = held
+                    # Points go by the smallest id of their vector, so that ties go to it.
+                    by_id = np.argsort(ids[order[begins]], kind="stable")
+                    tree = VantageTree(vectors[order[begins[by_id]]])
+                    held = (row["size"], row["part"]), tree, by_id, ids[order], np.append(begins, len(order))
+                _, tree, by_id, ids, begins = held
                 queries = np.frombuffer(row["query_vectors"], "<f4").reshape(-1, row["size"]).astype(np.float64)
                 names = np.frombuffer(row["query_ids"], "<i8")
                 found = tree.search(queries, count + 1, relax)
                 who, place = np.nonzero(found >= 0)
-                kind = found[who, place]
-                scores = (queries[who] * tree.vectors[kind]).sum(axis=1)
+                point = found[who, place]
+                scores, kind = (queries[who] * tree.vectors[point]).sum(axis=1), by_id[point]
                 # Equal vectors are one point of the tree; of each, the smallest ids can be among the answers.
                 copies = np.minimum(begins[kind + 1] - begins[kind], count + 1)
                 at = np.repeat(np.arange(len(who)), copies)
@@ -180,15 +187,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, rel
     vec_id is no answer to it. Vectors of another length than the query's are
     not compared with it. Rows without a usable vector take no part.
     """
-    def packed(rows: DataFrame, size: int) -> DataFrame:
+    def packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
         rows = cut_lineage(usable(rows).withColumn("size", F.size("embedding")))
         parts = max(1, math.ceil(rows.count() / size))
         grouped = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-        return cut_lineage(grouped.groupBy("size", "part").applyInArrow(_pack, _PACKED))
+        return cut_lineage(grouped.groupBy("size", "part").applyInArrow(_pack, _PACKED)), parts
 
-    shards, blocks = packed(vectors, SHARD), packed(queries, BLOCK)
-    places = shards.select("size", "part")
-    sent = blocks.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")).join(places, "size")
+    (shards, parts), (blocks, _) = packed(vectors, SHARD), packed(queries, BLOCK)
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    sent = blocks.select("size", every_part.alias("part"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     visits = shards.join(sent, ["size", "part"]).select("size", "part", "ids", "vectors", "query_ids", "query_vectors")
     found = visits.mapInArrow(_search_shard(count, relax), _FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

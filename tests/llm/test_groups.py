@@ -145,3 +145,17 @@ def test_recall_of_relaxed_search():
     exact = np.argsort(-(queries.astype(float) @ points.astype(float).T), axis=1)[:, :20]
     recall = lambda relax: np.mean([len(set(a) & set(b)) / 20 for a, b in zip(tree.search(queries, 20, relax), exact, strict=True)])
     assert recall(1.0) == 1 and recall(vector_search.RELAX) >= 0.9
+
+
+def test_tied_neighbours_go_to_the_smaller_id(spark):
+    """Made-up vectors of small whole numbers, so that many products are equal."""
+    rng = np.random.default_rng(3)
+    points = rng.integers(-2, 3, (1500, 4)).astype(float)
+    ids = rng.permutation(1500)
+    table = spark.createDataFrame([(int(i), p.tolist()) for i, p in zip(ids, points, strict=True)], "vec_id long, embedding array<float>")
+    found = vector_search.nearest(table, table.where("vec_id % 20 = 0"), relax=1.0).toPandas()
+    usable = {int(i): p for i, p in zip(ids, points, strict=True) if p.any()}
+    for query, rows in found.groupby("query_id"):
+        ranked = sorted((-float(p @ usable[query]), i) for i, p in usable.items() if i != query)[:20]
+        assert list(rows.sort_values("rank").vec_id) == [i for _, i in ranked]
+    assert found.query_id.nunique() == sum(i % 20 == 0 for i in usable)
