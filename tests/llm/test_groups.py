@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedkeep.llm import line_templates, near_duplicates, vector_search
@@ -159,3 +162,16 @@ def test_tied_neighbours_go_to_the_smaller_id(spark):
         ranked = sorted((-float(p @ usable[query]), i) for i, p in usable.items() if i != query)[:20]
         assert list(rows.sort_values("rank").vec_id) == [i for _, i in ranked]
     assert found.query_id.nunique() == sum(i % 20 == 0 for i in usable)
+
+
+def test_memory_of_a_comparison_does_not_grow_with_its_texts():
+    # Made-up texts: long, of few different words, as lists and tables have them.
+    texts = [" ".join([f"row{i % 7} a b c d e f g"] * 4000 + [f"end{i}"]) for i in range(300)]
+    numbers = list(range(300))
+    group = pa.table({"one": [0] * 300, "two": [1] * 300, "tile": [i % 2 for i in numbers], "node": numbers, "text": texts})
+    tracemalloc.start()
+    links = near_duplicates._confirm(80, near_duplicates.bands_for(80), 2)(group)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert {(a % 7, b % 7) for a, b in zip(*links.to_pydict().values(), strict=True)} == {(i, i) for i in range(7)}
+    assert most < 8 * group["text"].nbytes
