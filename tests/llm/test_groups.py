@@ -175,3 +175,12 @@ def test_memory_of_a_comparison_does_not_grow_with_its_texts():
     tracemalloc.stop()
     assert {(a % 7, b % 7) for a, b in zip(*links.to_pydict().values(), strict=True)} == {(i, i) for i in range(7)}
     assert most < 8 * group["text"].nbytes
+
+
+def test_copies_are_grouped_before_templates_take_disk(spark, corpus, monkeypatch):
+    steps = []
+    for name in ("near_duplicates", "map_texts"):
+        step = getattr(line_templates, name)
+        monkeypatch.setattr(line_templates, name, lambda *a, name=name, step=step, **k: steps.append(name) or step(*a, **k))
+    assert line_templates.clean_documents(spark, corpus(["a b c d", None])).count() == 2
+    assert steps == ["near_duplicates", "map_texts"]
