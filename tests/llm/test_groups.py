@@ -184,3 +184,11 @@ def test_copies_are_grouped_before_templates_take_disk(spark, corpus, monkeypatc
         monkeypatch.setattr(line_templates, name, lambda *a, name=name, step=step, **k: steps.append(name) or step(*a, **k))
     assert line_templates.clean_documents(spark, corpus(["a b c d", None])).count() == 2
     assert steps == ["near_duplicates", "map_texts"]
+
+
+def test_a_long_line_has_one_template_for_each_third():
+    short, long = "a line of six short words", "this line has more words than that and ends here"
+    _, templates = line_templates.parse_lines(pa.array([short, long, long.replace("more", "many"), None]))
+    few, one, other, none = map(set, templates.to_pylist())
+    assert (len(few), len(one), len(none)) == (1, line_templates.OPEN_THIRDS, 0)
+    assert len(one & other) == 1
